@@ -18,6 +18,8 @@ from segmint.operators import clean as cl
 from segmint.operators import features as ft
 from segmint.operators import kmeans as km
 from segmint.operators import profile as pf
+from segmint.operators import purchases as pu
+from segmint.operators import shoppers as sh
 from segmint.plans import documents as docs
 from segmint.plans import sinks
 from segmint.plans.segmentation import Segmentation, prepare, segment, segment_clean
@@ -324,3 +326,116 @@ def segment_by_region(spark, folder, k: int = km.DEFAULT_K):
 def approx_segmentation_large(spark, folder):
     seg = segment(_customers(spark, folder), approx=True)
     return seg.scored.select(*SCORED_COLUMNS)
+
+
+# ---- purchases and shoppers --------------------------------------------------
+
+def _purchases(spark, folder):
+    return read_table(spark, folder, "purchases")
+
+
+def _shoppers(spark, folder):
+    return read_table(spark, folder, "shoppers")
+
+
+def _territories(spark, folder):
+    return read_table(spark, folder, "territories")
+
+
+def dedupe_purchases(spark, folder):
+    out = pu.dedupe_purchases(_purchases(spark, folder))
+    path = output_path(spark, "purchases_deduplicated")
+    sinks.write_table(out, path)
+    return spark.read.parquet(path)
+
+
+def purchase_validation(spark, folder):
+    checked = pu.purchase_checks(_purchases(spark, folder), _shoppers(spark, folder))
+    path = output_path(spark, "purchase_checks")
+    sinks.write_table(checked, path)
+    checked = spark.read.parquet(path)
+    sinks.write_table(pu.purchase_quarantine(checked), output_path(spark, "purchase_quarantine"))
+    return pu.purchase_validation(checked)
+
+
+def late_purchases(spark, folder):
+    return pu.late_purchases(_purchases(spark, folder))
+
+
+def shopper_top_category(spark, folder):
+    return pu.shopper_top_category(_purchases(spark, folder))
+
+
+def rfm_from_purchases(spark, folder):
+    return pu.rfm_from_purchases(_shoppers(spark, folder), _purchases(spark, folder))
+
+
+def segment_inputs_from_purchases(spark, folder):
+    out = pu.segment_inputs(_shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
+    path = output_path(spark, "segment_inputs")
+    sinks.write_table(out, path)
+    return spark.read.parquet(path)
+
+
+def monthly_rfm_snapshots(spark, folder):
+    return pu.monthly_rfm_snapshots(_purchases(spark, folder))
+
+
+def guest_account_share(spark, folder):
+    return pu.guest_account_share(_purchases(spark, folder), _shoppers(spark, folder))
+
+
+def approx_distinct_shoppers_monthly(spark, folder):
+    return pu.approx_distinct_shoppers_monthly(_purchases(spark, folder))
+
+
+def shopper_profile_merge(spark, folder):
+    changes = read_table(spark, folder, "profile_changes")
+    merged = sh.apply_changes(_shoppers(spark, folder), changes)
+    path = output_path(spark, "shoppers_merged")
+    sinks.write_table(merged, path)
+    return spark.read.parquet(path)
+
+
+def incremental_rfm_upsert(spark, folder, runs: int = 6):
+    """Merge the purchases in arrival-ordered runs (one repeated) and return the table."""
+    import uuid
+
+    from segmint.plans.incremental import IncrementalRfm, arrival_marks
+
+    purchases = _purchases(spark, folder)
+    job = IncrementalRfm(spark, output_path(spark, "incremental_rfm", uuid.uuid4().hex))
+    marks = arrival_marks(purchases, runs)
+    for i, mark in enumerate(marks):
+        job.run(purchases, mark)
+        if i == 1:
+            job.run(purchases, mark)  # a repeated run is a no-op
+    return job.result()
+
+
+def rfm_segmentation_job(spark, folder):
+    return shopper_segmentation(spark, folder).scored_shoppers
+
+
+def shopper_segmentation(spark, folder):
+    from segmint.plans.shopper_segments import segment_shoppers
+
+    res = segment_shoppers(_shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
+    base = output_path(spark, "shopper_segmentation")
+    sinks.write_table(res.scored_shoppers, f"{base}/scored_shoppers")
+    sinks.write_document(docs.profile_document(pf.segment_profile(res.segmentation.scored),
+                                               res.segmentation.silhouette), f"{base}/segment_profile")
+    res.scored_shoppers = spark.read.parquet(f"{base}/scored_shoppers")
+    return res
+
+
+def spend_by_channel_segment(spark, folder):
+    res = shopper_segmentation(spark, folder)
+    return pu.spend_by_channel(_purchases(spark, folder), res.scored_shoppers)
+
+
+def segment_migration(spark, folder):
+    from segmint.plans.shopper_segments import migration
+
+    res = shopper_segmentation(spark, folder)
+    return migration(res, _shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
