@@ -318,9 +318,11 @@ def summary_export(spark, folder, fmt: str = "csv"):
 
 
 def segment_by_region(spark, folder, k: int = km.DEFAULT_K):
-    from segmint.plans.grouped import segment_within_groups
-    clean = _clean(spark, folder)
-    return segment_within_groups(clean, "region", k=k).select("customerid", "region", "cluster")
+    from segmint.functions.columns import normalized_label
+    from segmint.plans.grouped import G, segment_within_groups
+
+    out = segment_within_groups(_clean(spark, folder), normalized_label("region"), k=k)
+    return out.select("customerid", F.col(G).alias("region"), F.col("cluster").cast("int").alias("cluster"))
 
 
 def approx_segmentation_large(spark, folder):
@@ -439,3 +441,61 @@ def segment_migration(spark, folder):
 
     res = shopper_segmentation(spark, folder)
     return migration(res, _shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
+
+
+# ---- uploaded CSV files ------------------------------------------------------
+
+def _parsed(spark, folder):
+    from segmint.sources.uploads import ParsedUploads
+
+    return ParsedUploads(read_table(spark, folder, "upload_lines"))
+
+
+def ingest_uploads(spark, folder):
+    p = _parsed(spark, folder)
+    base = output_path(spark, "ingest")
+    sinks.write_table(p.quarantine(), f"{base}/quarantine")
+    sinks.write_table(p.accepted(), f"{base}/customers")
+    return spark.read.parquet(f"{base}/customers")
+
+
+def upload_validation_report(spark, folder):
+    return _parsed(spark, folder).validation_report()
+
+
+def malformed_values_report(spark, folder):
+    return _parsed(spark, folder).malformed_values()
+
+
+def normalized_headers(spark, folder):
+    return _parsed(spark, folder).normalized_headers()
+
+
+def upload_segmentation_job(spark, folder):
+    from segmint.plans.upload_segments import segment_uploads
+
+    p = _parsed(spark, folder)
+    base = output_path(spark, "upload_segmentation")
+    sinks.write_table(p.quarantine(), f"{base}/quarantine")
+    scored, runs = segment_uploads(p)
+    (scored.select("upload_id", "line_no", "customerid", *MEASURES, F.col("cluster").cast("int"))
+     .write.mode("overwrite").partitionBy("upload_id").parquet(f"{base}/scored_customers"))
+    sinks.write_table(runs, f"{base}/run_records", "json")
+    return spark.read.schema(
+        "upload_id bigint, file_name string, status string, error string, rows_processed bigint, "
+        "clusters int, silhouette double").json(f"{base}/run_records")
+
+
+def assign_to_saved_centers(spark, folder):
+    from segmint.plans.upload_segments import SavedSegmentation
+
+    seg = _reproducible(spark, folder)
+    path = output_path(spark, "saved_segmentation")
+    SavedSegmentation(seg.fills, seg.moments, seg.fit).save(spark, path)
+    seg.release()
+    model = SavedSegmentation.load(spark, path)
+    scored = model.score(_parsed(spark, folder).accepted())
+    out = scored.select("upload_id", "line_no", "customerid", F.col("cluster").cast("int"), "distance")
+    dest = output_path(spark, "scored_uploads")
+    sinks.write_table(out, dest)
+    return spark.read.parquet(dest)
