@@ -1,0 +1,49 @@
+"""A table kept as committed versions, written once per stream micro-batch.
+
+``data/v=N`` holds the full table after version N and ``commits/v=N`` one
+row (version, batch_id), written last. A micro-batch replayed after a stop
+carries a batch id already committed and is skipped, so every batch takes
+effect exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "version int, batch_id bigint"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _commits(self) -> list[tuple[int, int]]:
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r["version"]), int(r["batch_id"])) for r in rows)
+
+    def latest(self) -> tuple[int, int]:
+        """(version, batch id) of the newest commit, (0, -1) when empty."""
+        c = self._commits()
+        return c[-1] if c else (0, -1)
+
+    def done(self, batch_id: int) -> bool:
+        return batch_id <= self.latest()[1]
+
+    def read(self) -> DataFrame:
+        v, _ = self.latest()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(f"{self.root}/data/v={v}")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        v, _ = self.latest()
+        n = v + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/data/v={n}")
+        (self.spark.createDataFrame([(n, int(batch_id))], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={n}"))
