@@ -180,3 +180,68 @@ def outliers_iqr(df: DataFrame, column: str = "spend", factor: float = 1.5,
         return df
     iqr = q3 - q1
     return df.where(F.col(column).between(F.lit(q1 - factor * iqr), F.lit(q3 + factor * iqr)))
+
+
+# Reference SQL (DuckDB) for the cleaning queries over customer_measures.
+MEASURE_MEDIANS_SQL = """
+SELECT median(age)::DOUBLE AS age_median, median(spend)::DOUBLE AS spend_median,
+       median(recency)::DOUBLE AS recency_median, median(frequency)::DOUBLE AS frequency_median
+FROM customer_measures
+"""
+
+IMPUTED_CUSTOMERS_CTE = """
+medians AS (SELECT median(age) AS a, median(spend) AS s, median(recency) AS r, median(frequency) AS f
+            FROM customer_measures),
+imputed AS (
+  SELECT customerid,
+         CASE WHEN age IS NULL THEN coalesce(trunc(medians.a), 0)::INT ELSE age END AS age,
+         gender,
+         CASE WHEN spend IS NULL OR isnan(spend) THEN coalesce(medians.s, 0) ELSE spend END AS spend,
+         CASE WHEN recency IS NULL THEN coalesce(trunc(medians.r), 0)::INT ELSE recency END AS recency,
+         CASE WHEN frequency IS NULL THEN coalesce(trunc(medians.f), 0)::INT ELSE frequency END AS frequency,
+         category, region
+  FROM customer_measures CROSS JOIN medians)
+"""
+
+IMPUTE_MEDIANS_SQL = f"""
+WITH {IMPUTED_CUSTOMERS_CTE}
+SELECT customerid, age, spend, recency, frequency FROM imputed
+"""
+
+CLEAN_CUSTOMERS_CTE = f"""
+{IMPUTED_CUSTOMERS_CTE},
+clean AS (
+  SELECT customerid, age::DOUBLE AS age, gender, spend, recency::DOUBLE AS recency,
+         frequency::DOUBLE AS frequency, category, region
+  FROM imputed
+  WHERE age IS NOT NULL AND spend IS NOT NULL AND NOT isnan(spend) AND recency IS NOT NULL
+    AND frequency IS NOT NULL)
+"""
+
+CLEAN_CUSTOMERS_SQL = f"WITH {CLEAN_CUSTOMERS_CTE} SELECT * FROM clean"
+
+ABS_MEASURES_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE}
+SELECT customerid, abs(age) AS age, abs(spend) AS spend, abs(recency) AS recency, abs(frequency) AS frequency
+FROM clean
+"""
+
+SPEND_STATS_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE}
+SELECT count(*)::BIGINT AS customers, min(spend) AS min_spend, max(spend) AS max_spend,
+       avg(spend) AS mean_spend, stddev_samp(spend) AS stddev_spend
+FROM clean
+"""
+
+OUTLIERS_SIGMA_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE},
+b AS (SELECT avg(spend) + 3 * stddev_samp(spend) AS hi FROM clean)
+SELECT clean.* FROM clean CROSS JOIN b WHERE b.hi IS NULL OR spend <= b.hi
+"""
+
+OUTLIERS_IQR_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE},
+q AS (SELECT quantile_cont(spend, 0.25) AS q1, quantile_cont(spend, 0.75) AS q3 FROM clean)
+SELECT clean.* FROM clean CROSS JOIN q
+WHERE spend BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+"""

@@ -93,3 +93,43 @@ def scale_with(df: DataFrame, m: Moments, prefix: str = "s_") -> DataFrame:
 def scaled_features(df: DataFrame) -> tuple[DataFrame, Moments]:
     m = fit_moments(df)
     return scale_with(df, m), m
+
+
+# Reference SQL (DuckDB) over the cleaned customers (see operators.clean).
+def _with_clean(body: str) -> str:
+    from segmint.operators.clean import CLEAN_CUSTOMERS_CTE
+
+    return f"WITH {CLEAN_CUSTOMERS_CTE} {body}"
+
+
+DERIVED_FEATURES_SQL = _with_clean("""
+SELECT customerid, age, spend, recency, frequency, (trunc(age / 10) * 10)::INT AS age_group,
+       CASE WHEN recency + 1 = 0 THEN NULL ELSE frequency / (recency + 1) END AS rf_ratio,
+       CASE WHEN frequency + 1 = 0 THEN NULL ELSE spend / (frequency + 1) END AS spend_per_purchase
+FROM clean
+""")
+
+FEATURE_VECTORS_SQL = _with_clean("SELECT customerid, [age, spend, recency, frequency] AS features FROM clean")
+
+SCALER_MOMENTS_SQL = _with_clean("""
+SELECT 'age' AS feature, 0 AS position, avg(age) AS mean, coalesce(stddev_samp(age), 0) AS stddev FROM clean
+UNION ALL SELECT 'spend', 1, avg(spend), coalesce(stddev_samp(spend), 0) FROM clean
+UNION ALL SELECT 'recency', 2, avg(recency), coalesce(stddev_samp(recency), 0) FROM clean
+UNION ALL SELECT 'frequency', 3, avg(frequency), coalesce(stddev_samp(frequency), 0) FROM clean
+""")
+
+SCALED_CUSTOMERS_CTE = """
+moments AS (SELECT avg(age) AS ma, stddev_samp(age) AS sa, avg(spend) AS ms, stddev_samp(spend) AS ss,
+                   avg(recency) AS mr, stddev_samp(recency) AS sr, avg(frequency) AS mf,
+                   stddev_samp(frequency) AS sf FROM clean),
+scaled AS (
+  SELECT clean.*,
+         CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (age - ma) / sa END AS s_age,
+         CASE WHEN coalesce(ss, 0) = 0 THEN 0 ELSE (spend - ms) / ss END AS s_spend,
+         CASE WHEN coalesce(sr, 0) = 0 THEN 0 ELSE (recency - mr) / sr END AS s_recency,
+         CASE WHEN coalesce(sf, 0) = 0 THEN 0 ELSE (frequency - mf) / sf END AS s_frequency
+  FROM clean CROSS JOIN moments)
+"""
+
+SCALED_FEATURES_SQL = _with_clean(f", {SCALED_CUSTOMERS_CTE} SELECT customerid, s_age, s_spend, s_recency, "
+                                  "s_frequency FROM scaled")

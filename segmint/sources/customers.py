@@ -150,3 +150,40 @@ def read_customers(spark: SparkSession, path: str, fmt: str = "parquet", schema=
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
         return reader.csv(path)
     return spark.read.format(fmt).load(path)
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the queries above.
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS rows FROM customer_measures"
+
+REQUIRED_COLUMNS_SQL = """
+SELECT 'age' AS "column", true AS present, 'int' AS source_type,
+       count(*) FILTER (WHERE age IS NULL)::BIGINT AS nulls, 0::BIGINT AS uncastable FROM customer_measures
+UNION ALL
+SELECT 'spend', true, 'double', count(*) FILTER (WHERE spend IS NULL OR isnan(spend)), 0 FROM customer_measures
+UNION ALL
+SELECT 'recency', true, 'int', count(*) FILTER (WHERE recency IS NULL), 0 FROM customer_measures
+UNION ALL
+SELECT 'frequency', true, 'int', count(*) FILTER (WHERE frequency IS NULL), 0 FROM customer_measures
+"""
+
+PREVIEW_ROWS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (ORDER BY customerid NULLS FIRST, age NULLS FIRST, gender NULLS FIRST,
+         spend NULLS FIRST, recency NULLS FIRST, frequency NULLS FIRST, category NULLS FIRST,
+         region NULLS FIRST) AS rn
+  FROM customer_measures)
+SELECT rn::INT AS row_no,
+       coalesce(regexp_replace(customerid, '^\\s+|\\s+$', '', 'g'), '') AS customerid, age,
+       coalesce(regexp_replace(gender, '^\\s+|\\s+$', '', 'g'), '') AS gender, spend, recency, frequency,
+       coalesce(regexp_replace(category, '^\\s+|\\s+$', '', 'g'), '') AS category,
+       coalesce(regexp_replace(region, '^\\s+|\\s+$', '', 'g'), '') AS region
+FROM o WHERE rn <= 10
+"""
+
+DUPLICATE_CUSTOMERS_SQL = """
+WITH d AS (
+  SELECT customerid, count(*) AS n FROM customer_measures
+  GROUP BY customerid, age, gender, spend, recency, frequency, category, region)
+SELECT customerid, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows
+FROM d GROUP BY customerid HAVING sum(n) > 1
+"""
