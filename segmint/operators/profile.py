@@ -187,3 +187,118 @@ def spend_quantiles(scored: DataFrame, probs=DECILES, accuracy: int = 1000) -> D
     per = scored.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(q.alias("q"))
     return per.select("cluster", F.posexplode("q").alias("i", "spend")).select(
         "cluster", F.round((F.col("i") + 1) / 10.0, 1).alias("p"), "spend")
+
+
+# Reference SQL (DuckDB). ``assigned`` is the deterministic segmentation of
+# the cleaned customers (see operators.kmeans.segmentation_sql).
+def _seg(body: str) -> str:
+    from segmint.operators.kmeans import segmentation_sql
+
+    return segmentation_sql(body)
+
+
+def _clean(body: str) -> str:
+    from segmint.operators.features import _with_clean
+
+    return _with_clean(body)
+
+
+LABEL_SQL = "nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+NAME_SQL = """CASE WHEN {s} > 1500 THEN CASE WHEN {a} > 55 THEN 'Luxury Segment' ELSE 'Premium Customers' END
+     WHEN {s} > 900 THEN 'Regular Shoppers' WHEN {f} < 3 THEN 'Budget Conscious'
+     ELSE 'Emerging Customers' END"""
+
+TOP_CATEGORY_CTE = f"""
+catcount AS (SELECT cluster, {LABEL_SQL.format(c='category')} AS cat, count(*) AS n FROM assigned GROUP BY ALL),
+topcat AS (
+  SELECT s.cluster, t.cat AS top_category, coalesce(t.n, 0)::BIGINT AS customers
+  FROM (SELECT DISTINCT cluster FROM assigned) s
+  LEFT JOIN (SELECT cluster, cat, n FROM catcount WHERE cat IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY n DESC, cat) = 1) t USING (cluster))
+"""
+
+TOP_CATEGORY_SQL = _seg(", " + TOP_CATEGORY_CTE + " SELECT * FROM topcat")
+
+SEGMENT_DESCRIPTION_SQL = _seg(f"""
+SELECT cluster, avg(age) AS avg_age, avg(spend) AS avg_spend, avg(frequency) AS avg_frequency,
+       {NAME_SQL.format(s='avg(spend)', a='avg(age)', f='avg(frequency)')} AS description
+FROM assigned GROUP BY cluster
+""")
+
+SEGMENT_PROFILE_CTE = f"""
+{TOP_CATEGORY_CTE},
+prof AS (
+  SELECT cluster, count(*)::BIGINT AS size, avg(age) AS a, avg(spend) AS s, avg(recency) AS r,
+         avg(frequency) AS f, min(spend) AS lo, max(spend) AS hi FROM assigned GROUP BY cluster),
+profile AS (
+  SELECT p.cluster, (row_number() OVER (ORDER BY size DESC, p.cluster))::INT AS rank, size,
+         round(a, 1) AS avg_age, round(s, 2) AS avg_spend, round(r, 1) AS avg_recency,
+         round(f, 1) AS avg_frequency, round(lo, 2) AS min_spend, round(hi, 2) AS max_spend,
+         t.top_category, {NAME_SQL.format(s='s', a='a', f='f')} AS description
+  FROM prof p JOIN topcat t USING (cluster))
+"""
+
+SEGMENT_PROFILE_SQL = _seg(", " + SEGMENT_PROFILE_CTE + " SELECT * FROM profile")
+
+SUMMARY_EXPORT_SQL = _seg(", " + SEGMENT_PROFILE_CTE + """
+SELECT 'Segment ' || cluster AS "Segment", size AS "Size", avg_age AS "AvgAge", avg_spend AS "AvgSpend",
+       top_category AS "TopCategory", description AS "Description" FROM profile""")
+
+CLUSTER_COUNTS_SQL = _seg(
+    "SELECT cluster, 'Cluster ' || cluster AS label, count(*)::BIGINT AS customers FROM assigned GROUP BY cluster")
+
+RADAR_MEANS_SQL = _seg("""
+SELECT cluster, round(avg(age), 1) AS age, round(avg(spend), 1) AS spend, round(avg(recency), 1) AS recency,
+       round(avg(frequency), 1) AS frequency FROM assigned GROUP BY cluster""")
+
+RADAR_SCALED_SQL = _seg("""
+, m AS (SELECT cluster, avg(age) AS age, avg(spend) AS spend, avg(recency) AS recency, avg(frequency) AS frequency,
+               avg(CASE WHEN recency + 1 = 0 THEN NULL ELSE frequency / (recency + 1) END) AS engagement
+        FROM assigned GROUP BY cluster),
+l AS (UNPIVOT m ON age, spend, recency, frequency, engagement INTO NAME feature VALUE v),
+r AS (SELECT cluster, feature, v, min(v) OVER (PARTITION BY feature) AS lo,
+             max(v) OVER (PARTITION BY feature) AS hi FROM l)
+SELECT cluster, feature, round(CASE WHEN hi = lo THEN 0 ELSE 100 * (v - lo) / (hi - lo) END, 1) AS value FROM r""")
+
+SPEND_BY_AGE_BAND_SQL = _clean("""
+SELECT (floor(age / 10) * 10)::INT AS band_start,
+       (floor(age / 10) * 10)::INT || '-' || (floor(age / 10) * 10 + 10)::INT AS label,
+       count(*)::BIGINT AS customers, avg(spend) AS avg_spend
+FROM clean WHERE age >= 20 AND age < 80 GROUP BY ALL""")
+
+OPEN_BAND_SQL = "CASE WHEN age >= 70 THEN 70 ELSE (floor(age / 10) * 10)::INT END"
+OPEN_LABEL_SQL = "CASE WHEN band_start = 70 THEN '70+' ELSE band_start || '-' || (band_start + 10) END"
+
+SPEND_BY_AGE_BAND_OPEN_SQL = _clean(f"""
+SELECT band_start, {OPEN_LABEL_SQL} AS label, customers, avg_spend FROM (
+  SELECT {OPEN_BAND_SQL} AS band_start, count(*)::BIGINT AS customers, avg(spend) AS avg_spend
+  FROM clean WHERE age >= 20 GROUP BY ALL)""")
+
+AGE_DISTRIBUTION_SQL = _seg(f"""
+SELECT band_start, {OPEN_LABEL_SQL} AS label, cluster, customers FROM (
+  SELECT {OPEN_BAND_SQL} AS band_start, cluster, count(*)::BIGINT AS customers
+  FROM assigned WHERE age >= 20 GROUP BY ALL)""")
+
+CUSTOMER_SEGMENT_NAMES_SQL = _clean(f"""
+SELECT {NAME_SQL.format(s='spend', a='age', f='frequency')} AS description, count(*)::BIGINT AS customers,
+       avg(spend) AS avg_spend FROM clean GROUP BY ALL""")
+
+SEGMENT_TOTALS_SQL = _seg("""
+SELECT count(DISTINCT cluster)::INT AS clusters, count(*)::BIGINT AS customers,
+       round(count(*) / count(DISTINCT cluster))::BIGINT AS avg_cluster_size FROM assigned""")
+
+
+def _mix_sql(col: str) -> str:
+    return _seg(f"""
+SELECT {col}, cluster, customers, customers / sum(customers) OVER (PARTITION BY {col}) AS share FROM (
+  SELECT {LABEL_SQL.format(c=col)} AS {col}, cluster, count(*)::BIGINT AS customers FROM assigned GROUP BY ALL)""")
+
+
+REGION_SEGMENT_MIX_SQL = _mix_sql("region")
+CATEGORY_SEGMENT_MIX_SQL = _mix_sql("category")
+
+SCATTER_SAMPLE_SQL = _seg("""
+SELECT customerid, age AS x, spend AS y, recency AS z, cluster AS segment FROM assigned
+ORDER BY customerid, age, spend, recency, frequency LIMIT 1000""")
+
+SEGMENT_POINTS_SQL = _seg("SELECT customerid, age, spend, recency, frequency FROM assigned WHERE cluster = 0")
