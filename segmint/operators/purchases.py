@@ -242,3 +242,131 @@ def spend_by_channel(purchases: DataFrame, clusters: DataFrame) -> DataFrame:
     return (per.join(clusters.select("shopper_id", "cluster"), "shopper_id")
             .groupBy(F.col("cluster").cast("int").alias("cluster"), "channel")
             .agg(F.sum("n").cast("bigint").alias("purchases"), F.sum("s").alias("spend")))
+
+
+# Reference SQL (DuckDB) over purchases, shoppers and territories.
+DISTINCT_PURCHASES_CTE = """
+first_arrival AS (
+  SELECT * EXCLUDE (rn, copies) , copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY loaded_at) AS rn,
+           count(*) OVER (PARTITION BY purchase_id) AS copies FROM purchases) WHERE rn = 1)
+"""
+
+DEDUPE_PURCHASES_SQL = f"""WITH {DISTINCT_PURCHASES_CTE}
+SELECT purchase_id, shopper_id, purchased_at, loaded_at, amount, quantity, category, channel FROM first_arrival"""
+
+LATE_PURCHASES_SQL = f"""WITH {DISTINCT_PURCHASES_CTE}
+SELECT purchase_id, shopper_id, purchased_at, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(purchased_at)) / 3.6e9 AS delay_hours
+FROM first_arrival WHERE epoch_us(loaded_at) - epoch_us(purchased_at) > 86400000000"""
+
+KNOWN_CATEGORIES_SQL = "('electronics', 'fashion', 'home & garden', 'books', 'furniture', 'luxury', 'groceries', 'sports')"
+
+PURCHASE_VALIDATION_SQL = f"""WITH {DISTINCT_PURCHASES_CTE},
+flags AS (
+  SELECT f.*, s.shopper_id IS NOT NULL AS known FROM first_arrival f
+  LEFT JOIN (SELECT DISTINCT shopper_id FROM shoppers) s ON f.shopper_id = s.shopper_id)
+SELECT * FROM (
+  SELECT 'null_shopper' AS "check", count(*) FILTER (WHERE shopper_id IS NULL) AS purchases FROM flags
+  UNION ALL SELECT 'unknown_shopper', count(*) FILTER (WHERE shopper_id IS NOT NULL AND NOT known) FROM flags
+  UNION ALL SELECT 'null_amount', count(*) FILTER (WHERE amount IS NULL) FROM flags
+  UNION ALL SELECT 'negative_amount', count(*) FILTER (WHERE amount < 0) FROM flags
+  UNION ALL SELECT 'null_quantity', count(*) FILTER (WHERE quantity IS NULL) FROM flags
+  UNION ALL SELECT 'null_category', count(*) FILTER (WHERE category IS NULL) FROM flags
+  UNION ALL SELECT 'unknown_category', count(*) FILTER (
+    WHERE category IS NOT NULL
+      AND lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) NOT IN {KNOWN_CATEGORIES_SQL}) FROM flags
+  UNION ALL SELECT 'late', count(*) FILTER (
+    WHERE epoch_us(loaded_at) - epoch_us(purchased_at) > 86400000000) FROM flags
+  UNION ALL SELECT 'redelivered', count(*) FILTER (WHERE copies > 1) FROM flags)
+"""
+
+CANONICAL_CATEGORY_SQL = """CASE
+  WHEN regexp_replace(category, '^\\s+|\\s+$', '', 'g') = '' THEN NULL
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'electronics' THEN 'Electronics'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'fashion' THEN 'Fashion'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'home & garden' THEN 'Home & Garden'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'books' THEN 'Books'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'furniture' THEN 'Furniture'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'luxury' THEN 'Luxury'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'groceries' THEN 'Groceries'
+  WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'sports' THEN 'Sports'
+  ELSE regexp_replace(category, '^\\s+|\\s+$', '', 'g') END"""
+
+SHOPPER_PURCHASES_CTE = f"""
+sp AS (SELECT shopper_id, purchase_id, min(purchased_at) AS purchased_at, min(amount) AS amount,
+              min(category) AS category, min(channel) AS channel
+       FROM purchases WHERE shopper_id IS NOT NULL GROUP BY shopper_id, purchase_id)
+"""
+
+TOP_CATEGORY_CTE = f"""
+cats AS (SELECT shopper_id, {CANONICAL_CATEGORY_SQL} AS category FROM sp),
+favourite AS (
+  SELECT shopper_id, category, n AS purchases FROM (
+    SELECT shopper_id, category, count(*)::BIGINT AS n FROM cats WHERE category IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY n DESC, category) = 1)
+"""
+
+SHOPPER_TOP_CATEGORY_SQL = f"WITH {SHOPPER_PURCHASES_CTE}, {TOP_CATEGORY_CTE} SELECT * FROM favourite"
+
+
+def rfm_cte(ref: str = "2026-01-01", name: str = "rfm", source: str = "sp") -> str:
+    return f"""
+{name} AS (
+  SELECT s.shopper_id, a.spend, coalesce(a.frequency, 0)::BIGINT AS frequency,
+         (DATE '{ref}' - a.last::DATE)::INT AS recency, a.last AS last_purchase_at
+  FROM shoppers s LEFT JOIN (
+    SELECT shopper_id, sum(amount) AS spend, count(*) AS frequency, max(purchased_at) AS last
+    FROM {source} GROUP BY shopper_id) a USING (shopper_id))
+"""
+
+
+RFM_FROM_PURCHASES_SQL = f"""WITH {SHOPPER_PURCHASES_CTE}, {rfm_cte()}
+SELECT shopper_id, spend, frequency, recency FROM rfm"""
+
+INCREMENTAL_RFM_SQL = f"""WITH {SHOPPER_PURCHASES_CTE},
+a AS (SELECT shopper_id, sum(amount) AS spend, count(*)::BIGINT AS frequency, max(purchased_at) AS last_purchase_at
+      FROM sp GROUP BY shopper_id)
+SELECT shopper_id, spend, frequency, last_purchase_at, (DATE '2026-01-01' - last_purchase_at::DATE)::INT AS recency
+FROM a"""
+
+STREAMING_RFM_SQL = f"""WITH {SHOPPER_PURCHASES_CTE}
+SELECT shopper_id, sum(amount) AS spend, count(*)::BIGINT AS frequency, max(purchased_at) AS last_purchase_at
+FROM sp GROUP BY shopper_id"""
+
+
+def age_sql(ref: str) -> str:
+    return (f"(year(DATE '{ref}') - year(birth_date) - CASE WHEN month(DATE '{ref}') < month(birth_date) OR "
+            f"(month(DATE '{ref}') = month(birth_date) AND day(DATE '{ref}') < day(birth_date)) THEN 1 ELSE 0 END)::INT")
+
+
+def segment_inputs_cte(ref: str = "2026-01-01", suffix: str = "", source: str = "sp") -> str:
+    s = suffix
+    return f"""
+{rfm_cte(ref, 'rfm' + s, source)},
+inputs{s} AS (
+  SELECT sh.shopper_id, {age_sql(ref)} AS age, r.spend, r.recency, r.frequency, f.category, t.region
+  FROM shoppers sh JOIN rfm{s} r USING (shopper_id)
+  LEFT JOIN (SELECT shopper_id, category FROM favourite) f USING (shopper_id)
+  LEFT JOIN territories t ON upper(regexp_replace(sh.territory_code, '^\\s+|\\s+$', '', 'g')) = t.territory_code)
+"""
+
+
+SEGMENT_INPUTS_SQL = f"""WITH {SHOPPER_PURCHASES_CTE}, {TOP_CATEGORY_CTE}, {segment_inputs_cte()}
+SELECT * FROM inputs"""
+
+MONTHLY_RFM_SNAPSHOTS_SQL = f"""WITH {SHOPPER_PURCHASES_CTE},
+months AS (SELECT (DATE '2024-01-01' + to_months(i::INT))::DATE AS month,
+                  (DATE '2024-01-01' + to_months(i::INT + 1))::DATE AS cut FROM range(24) r(i))
+SELECT sp.shopper_id, m.month, sum(sp.amount) AS spend, count(*)::BIGINT AS frequency,
+       (m.cut - max(sp.purchased_at)::DATE)::INT AS recency
+FROM months m JOIN sp ON sp.purchased_at < m.cut GROUP BY sp.shopper_id, m.month, m.cut"""
+
+GUEST_ACCOUNT_SHARE_SQL = f"""WITH {DISTINCT_PURCHASES_CTE},
+g AS (SELECT CASE WHEN f.shopper_id IS NULL THEN 'no_account'
+                  WHEN f.shopper_id IN (SELECT shopper_id FROM shoppers WHERE shopper_code = 'GUEST-MARKETPLACE')
+                  THEN 'guest' ELSE 'registered' END AS account, amount FROM first_arrival f),
+names AS (SELECT * FROM (VALUES ('guest'), ('no_account'), ('registered')) v(account))
+SELECT n.account, count(g.account)::BIGINT AS purchases, coalesce(sum(g.amount), 0) AS spend,
+       count(g.account) / (SELECT count(*) FROM first_arrival) AS purchase_share
+FROM names n LEFT JOIN g USING (account) GROUP BY n.account"""

@@ -42,3 +42,18 @@ def apply_changes(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
         .alias("updated_at"),
     )
     return out
+
+
+# Reference SQL (DuckDB): the shopper table after the change feed.
+SHOPPER_PROFILE_MERGE_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM profile_changes),
+win AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY changed_at DESC,
+                                                    change_id DESC) = 1)
+SELECT coalesce(s.shopper_id, w.shopper_id) AS shopper_id, s.shopper_code,
+       CASE WHEN w.shopper_id IS NULL THEN s.birth_date ELSE w.birth_date END AS birth_date,
+       CASE WHEN w.shopper_id IS NULL THEN s.gender ELSE w.gender END AS gender,
+       CASE WHEN w.shopper_id IS NULL THEN s.territory_code ELSE w.territory_code END AS territory_code,
+       s.signup_at, w.changed_at AS updated_at
+FROM shoppers s FULL OUTER JOIN win w ON s.shopper_id = w.shopper_id
+WHERE w.shopper_id IS NULL OR lower(w.op) <> 'delete'
+"""

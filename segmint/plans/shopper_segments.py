@@ -66,3 +66,61 @@ def migration(later: ShopperSegmentation, shoppers: DataFrame, purchases: DataFr
     pairs = later.scored_shoppers.select("shopper_id", F.col("cluster").alias("to_cluster")).join(
         early_scored, "shopper_id", "left")
     return pairs.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).cast("bigint").alias("shoppers"))
+
+
+# Reference SQL (DuckDB) for the shopper segmentation and what builds on it.
+def _shopper_segmentation_sql(body: str) -> str:
+    from segmint.operators.features import SCALED_CUSTOMERS_CTE
+    from segmint.operators.kmeans import deterministic_kmeans_cte
+
+    return f"""WITH RECURSIVE {pu.SHOPPER_PURCHASES_CTE}, {pu.TOP_CATEGORY_CTE}, {pu.segment_inputs_cte()},
+incl AS (SELECT * FROM inputs WHERE frequency > 0),
+med AS (SELECT median(age) AS a, median(spend) AS s, median(recency) AS r, median(frequency) AS f FROM incl),
+clean AS (
+  SELECT shopper_id,
+         (CASE WHEN age IS NULL THEN coalesce(trunc(med.a), 0) ELSE age END)::DOUBLE AS age,
+         CASE WHEN spend IS NULL OR isnan(spend) THEN coalesce(med.s, 0) ELSE spend END AS spend,
+         (CASE WHEN recency IS NULL THEN coalesce(trunc(med.r), 0) ELSE recency END)::DOUBLE AS recency,
+         (CASE WHEN frequency IS NULL THEN coalesce(trunc(med.f), 0) ELSE frequency END)::DOUBLE AS frequency,
+         category, region
+  FROM incl CROSS JOIN med),
+{SCALED_CUSTOMERS_CTE},
+{deterministic_kmeans_cte(order="shopper_id, age, spend, recency, frequency")},
+names AS (SELECT cluster, CASE WHEN avg(spend) > 1500 THEN CASE WHEN avg(age) > 55 THEN 'Luxury Segment'
+                                    ELSE 'Premium Customers' END
+                               WHEN avg(spend) > 900 THEN 'Regular Shoppers'
+                               WHEN avg(frequency) < 3 THEN 'Budget Conscious'
+                               ELSE 'Emerging Customers' END AS segment_name
+          FROM assigned GROUP BY cluster)
+{body}"""
+
+
+RFM_SEGMENTATION_JOB_SQL = _shopper_segmentation_sql("""
+SELECT shopper_id, age, spend, recency, frequency, category, region, cluster, segment_name
+FROM assigned JOIN names USING (cluster)""")
+
+SPEND_BY_CHANNEL_SEGMENT_SQL = _shopper_segmentation_sql("""
+SELECT a.cluster, sp.channel, count(*)::BIGINT AS purchases, sum(sp.amount) AS spend
+FROM sp JOIN assigned a USING (shopper_id) GROUP BY a.cluster, sp.channel""")
+
+SEGMENT_MIGRATION_SQL = _shopper_segmentation_sql(f""",
+sp_early AS (SELECT * FROM sp WHERE purchased_at < TIMESTAMP '2025-01-01 00:00:00'),
+early AS (
+  SELECT sh.shopper_id, {pu.age_sql('2025-01-01')} AS age, e.spend, e.frequency,
+         (DATE '2025-01-01' - e.last::DATE)::INT AS recency
+  FROM shoppers sh JOIN (SELECT shopper_id, sum(amount) AS spend, count(*) AS frequency,
+                                max(purchased_at) AS last FROM sp_early GROUP BY shopper_id) e USING (shopper_id)),
+early_scaled AS (
+  SELECT e.shopper_id,
+    CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE ((CASE WHEN age IS NULL THEN coalesce(trunc(med.a), 0) ELSE age END)
+                                               - ma) / sa END AS s_age,
+    CASE WHEN coalesce(ss, 0) = 0 THEN 0 ELSE (coalesce(spend, med.s) - ms) / ss END AS s_spend,
+    CASE WHEN coalesce(sr, 0) = 0 THEN 0 ELSE (recency - mr) / sr END AS s_recency,
+    CASE WHEN coalesce(sf, 0) = 0 THEN 0 ELSE (frequency - mf) / sf END AS s_frequency
+  FROM early e CROSS JOIN med CROSS JOIN moments),
+early_cluster AS (
+  SELECT p.shopper_id, min({{'d': (p.s_age - c.ca) ^ 2 + (p.s_spend - c.cs) ^ 2 + (p.s_recency - c.cr) ^ 2
+                              + (p.s_frequency - c.cf) ^ 2, 'c': c.cid}}).c AS cluster
+  FROM early_scaled p CROSS JOIN centres c GROUP BY p.shopper_id)
+SELECT e.cluster AS from_cluster, a.cluster AS to_cluster, count(*)::BIGINT AS shoppers
+FROM assigned a LEFT JOIN early_cluster e USING (shopper_id) GROUP BY ALL""")
