@@ -383,3 +383,52 @@ def k_selection_sql(ks=range(2, 9)) -> str:
 
 
 K_SELECTION_SWEEP_SQL = k_selection_sql()
+
+
+def lloyd_many(df: DataFrame, inits: dict, point_cols: Sequence[str], max_iter: int = MAX_ITER) -> dict:
+    """Several deterministic k-means runs (one per key of ``inits``) in shared passes.
+
+    Each round scans ``df`` once for every run still active: the runs'
+    assignments are laid out as (run, cluster) rows and reduced by one
+    partial aggregation, so sweeping k costs max(rounds) jobs instead of
+    the sum over runs. Each run follows exactly the rules of ``lloyd``.
+    """
+    point_cols = tuple(point_cols)
+    dims = len(point_cols)
+    pts = [F.col(c) for c in point_cols]
+    state = {r: {"centres": [(j, tuple(c)) for j, c in enumerate(init)], "prev": None, "it": 0, "done": False,
+                 "stats": {}} for r, init in inits.items() if init}
+    for it in range(1, max_iter + 1):
+        active = [r for r, s in state.items() if not s["done"]]
+        if not active:
+            break
+        entries = []
+        for r in active:
+            s = state[r]
+            cur = nearest_centre(pts, s["centres"])
+            ch = F.lit(1) if s["prev"] is None else (
+                nearest_centre(pts, s["prev"]).getField("cluster") != cur.getField("cluster")).cast("int")
+            entries.append(F.struct(F.lit(r).alias("run"), cur.getField("cluster").alias("c"),
+                                    cur.getField("d2").alias("d2"), ch.alias("ch")))
+        laid = df.select(*point_cols, F.inline(F.array(*entries)))
+        rows = laid.groupBy("run", "c").agg(*_round_aggs(point_cols, F.col("d2"), F.col("ch"))).collect()
+        per_run: dict = {r: [] for r in active}
+        for row in rows:
+            per_run[row["run"]].append(row)
+        for r in active:
+            s = state[r]
+            stats, n_changed = _collect_stats(per_run[r], dims)
+            s["stats"], s["it"] = stats, it
+            if n_changed == 0:
+                s["done"] = True
+                continue
+            moved = dict(s["centres"])
+            for c, st in stats.items():
+                moved[c] = tuple(v / st.size for v in st.sums)
+            s["prev"], s["centres"] = s["centres"], sorted(moved.items())
+    fits = {}
+    for r, s in state.items():
+        fit = KMeansFit(len(s["centres"]), point_cols, s["centres"], s["it"])
+        fit.stats = s["stats"] if s["done"] else final_stats(df, fit)
+        fits[r] = fit
+    return fits

@@ -370,3 +370,11 @@ names AS (SELECT * FROM (VALUES ('guest'), ('no_account'), ('registered')) v(acc
 SELECT n.account, count(g.account)::BIGINT AS purchases, coalesce(sum(g.amount), 0) AS spend,
        count(g.account) / (SELECT count(*) FROM first_arrival) AS purchase_share
 FROM names n LEFT JOIN g USING (account) GROUP BY n.account"""
+
+DAILY_CATEGORY_SPEND_SQL = f"""
+WITH kept AS (SELECT * FROM purchases WHERE epoch_us(loaded_at) - epoch_us(purchased_at) <= 7 * 86400000000),
+one AS (SELECT purchase_id, min(purchased_at) AS purchased_at, min(amount) AS amount, min(category) AS category
+        FROM kept GROUP BY purchase_id)
+SELECT purchased_at::DATE AS day, coalesce({CANONICAL_CATEGORY_SQL}, 'unknown') AS category,
+       count(*)::BIGINT AS purchases, sum(amount) AS spend
+FROM one GROUP BY ALL"""

@@ -158,16 +158,24 @@ def cluster_metrics(spark, folder):
 
 
 def k_selection_sweep(spark, folder, ks=range(2, 9)):
-    clean = _clean(spark, folder)
-    scaled, moments = ft.scaled_features(clean)
+    """Deterministic segmentation for each k, all k advancing in the same passes."""
     from pyspark import StorageLevel
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+
+    from segmint.plans.segmentation import spread
+
+    clean = _clean(spark, folder)
+    scaled, _ = ft.scaled_features(clean)
+    scaled = spread(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     order = [c for c in ("customerid", *MEASURES) if c in clean.columns]
+    widest = km.first_distinct_points(scaled, max(ks), order, ft.SCALED)
+    fits = km.lloyd_many(scaled, {k: widest[:k] for k in ks}, ft.SCALED)
     out = []
     for k in ks:
-        fit = km.deterministic_kmeans(scaled, k, order, ft.SCALED)
-        sil = km.silhouette(fit.assign(scaled), fit)
-        out.append((int(k), fit.non_empty, fit.cost, sil))
+        fit = fits.get(k)
+        if fit is None:
+            out.append((int(k), 0, 0.0, None))
+            continue
+        out.append((int(k), fit.non_empty, fit.cost, km.silhouette(fit.assign(scaled), fit)))
     scaled.unpersist()
     return spark.createDataFrame(out, "k int, clusters int, cost double, silhouette double")
 

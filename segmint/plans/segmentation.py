@@ -43,6 +43,17 @@ class Segmentation:
         self.scaled.unpersist()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table read from few files at least one partition per core.
+
+    Every k-means round scans the persisted table, so fewer partitions than
+    cores leaves cores idle on each round. Inputs that already have enough
+    partitions (any large table) are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def prepare(df: DataFrame, approx: bool = False) -> tuple[DataFrame, FillValues]:
     """Validate the columns and clean the table (medians fitted on it)."""
     validate_customer_columns(df)
@@ -75,7 +86,7 @@ def segment_clean(clean: DataFrame, fv: FillValues | None, k: int = km.DEFAULT_K
                   max_iter: int = km.MAX_ITER, seed: int = km.SEED,
                   moments: Moments | None = None) -> Segmentation:
     scaled, moments = standardise(clean, moments)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = spread(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     if mode == "standard":
         fit = km.standard_kmeans(scaled, SCALED, k=k, seed=seed, max_iter=max_iter)
     else:

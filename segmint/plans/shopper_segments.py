@@ -124,3 +124,7 @@ early_cluster AS (
   FROM early_scaled p CROSS JOIN centres c GROUP BY p.shopper_id)
 SELECT e.cluster AS from_cluster, a.cluster AS to_cluster, count(*)::BIGINT AS shoppers
 FROM assigned a LEFT JOIN early_cluster e USING (shopper_id) GROUP BY ALL""")
+
+# Streamed measures end equal to the batch ones, so each shopper's final
+# segment is the nearest saved centre to the same standardised point.
+STREAMING_ASSIGNMENT_SQL = _shopper_segmentation_sql("SELECT shopper_id, cluster FROM assigned")
