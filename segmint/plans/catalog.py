@@ -158,24 +158,30 @@ def cluster_metrics(spark, folder):
 
 
 def k_selection_sweep(spark, folder, ks=range(2, 9)):
-    """Deterministic segmentation for each k, all k advancing in the same passes."""
-    from pyspark import StorageLevel
+    """Deterministic segmentation for each k; the runs are submitted concurrently.
+
+    Each run is the ordinary sequence of small Lloyd jobs over the same
+    persisted points; running them from parallel threads lets Spark
+    schedule their jobs side by side instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
 
-    from segmint.plans.segmentation import spread
+    from pyspark import StorageLevel
 
     clean = _clean(spark, folder)
     scaled, _ = ft.scaled_features(clean)
-    scaled = spread(scaled).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     order = [c for c in ("customerid", *MEASURES) if c in clean.columns]
     widest = km.first_distinct_points(scaled, max(ks), order, ft.SCALED)
-    fits = km.lloyd_many(scaled, {k: widest[:k] for k in ks}, ft.SCALED)
-    out = []
-    for k in ks:
-        fit = fits.get(k)
-        if fit is None:
-            out.append((int(k), 0, 0.0, None))
-            continue
-        out.append((int(k), fit.non_empty, fit.cost, km.silhouette(fit.assign(scaled), fit)))
+
+    def run(k):
+        if not widest:
+            return (int(k), 0, 0.0, None)
+        fit = km.lloyd(scaled, widest[:k], ft.SCALED)
+        return (int(k), fit.non_empty, fit.cost, km.silhouette(fit.assign(scaled), fit))
+
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        out = list(pool.map(run, ks))
     scaled.unpersist()
     return spark.createDataFrame(out, "k int, clusters int, cost double, silhouette double")
 
