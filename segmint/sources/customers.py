@@ -87,9 +87,11 @@ def required_columns(df: DataFrame) -> DataFrame:
         c = F.col(f"`{src}`")
         if types[src] == "string":
             bad = c.isNotNull() & c.try_cast("double").isNull()
+            missing = c.isNull() | F.isnan(F.coalesce(c.try_cast("double"), F.lit(0.0)))
         else:
             bad = F.lit(False)
-        aggs.append(F.sum(F.when(is_missing(c), 1).otherwise(0)).cast("bigint").alias(f"{m}__nulls"))
+            missing = is_missing(c)
+        aggs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias(f"{m}__nulls"))
         aggs.append(F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias(f"{m}__bad"))
     rows = []
     counts = df.agg(*aggs) if aggs else None
