@@ -182,11 +182,15 @@ CHECKS = ("null_shopper", "unknown_shopper", "null_amount", "negative_amount", "
 def purchase_checks(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Distinct purchases with one boolean column per check."""
     d = dedupe_purchases(purchases, with_copies=True)
-    known = shoppers.select("shopper_id", F.lit(True).alias("_known"))
-    d = d.join(known, "shopper_id", "left")
+    # Unknown ids are found on one row per shopper (skew-free), and only that
+    # short list is joined back to the purchases.
+    seen = d.where(F.col("shopper_id").isNotNull()).groupBy("shopper_id").agg(F.count(F.lit(1)).alias("_n"))
+    unknown = (seen.join(shoppers.select("shopper_id"), "shopper_id", "left_anti")
+               .select("shopper_id", F.lit(True).alias("_unknown")))
+    d = d.join(bounded_broadcast(unknown), "shopper_id", "left")
     flags = {
         "null_shopper": F.col("shopper_id").isNull(),
-        "unknown_shopper": F.col("shopper_id").isNotNull() & F.col("_known").isNull(),
+        "unknown_shopper": F.coalesce(F.col("_unknown"), F.lit(False)),
         "null_amount": F.col("amount").isNull(),
         "negative_amount": F.coalesce(F.col("amount") < 0, F.lit(False)),
         "null_quantity": F.col("quantity").isNull(),
@@ -195,7 +199,7 @@ def purchase_checks(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
         "late": delay_micros(d) > F.lit(DAY_MICROS),
         "redelivered": F.col("copies") > 1,
     }
-    return d.withColumns(flags).drop("_known")
+    return d.withColumns(flags).drop("_unknown")
 
 
 def purchase_validation(checked: DataFrame) -> DataFrame:

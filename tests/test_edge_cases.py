@@ -169,3 +169,17 @@ def test_age_bands_edges(spark):
     assert closed == {"20-30": 1, "70-80": 1}
     opened = {r["label"]: r["customers"] for r in pf.spend_by_age_band_open(df).collect()}
     assert opened == {"20-30": 1, "70+": 2}
+
+
+def test_exact_quantiles_by_rank_selection_equal_percentile(spark, folder):
+    from pyspark.sql import functions as F
+
+    from segmint.sources.tables import read_table
+
+    df = read_table(spark, folder, "customer_measures")
+    for c in ("age", "spend", "recency"):
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        want = df.agg(F.percentile(F.col(c).cast("double"), probs)).first()[0]
+        got = cl.exact_quantiles(df, c, [0.25, 0.5, 0.75], accuracy=100, in_task=0, fetch=50)
+        for g, w in zip(got, want):
+            assert (math.isnan(g) and math.isnan(w)) or g == pytest.approx(w, rel=1e-12)
