@@ -466,10 +466,11 @@ def _parsed(spark, folder):
 
 
 def ingest_uploads(spark, folder):
-    p = _parsed(spark, folder)
+    p = _parsed(spark, folder).persist()
     base = output_path(spark, "ingest")
     sinks.write_table(p.quarantine(), f"{base}/quarantine")
     sinks.write_table(p.accepted(), f"{base}/customers")
+    p.release()
     return spark.read.parquet(f"{base}/customers")
 
 
@@ -488,13 +489,14 @@ def normalized_headers(spark, folder):
 def upload_segmentation_job(spark, folder):
     from segmint.plans.upload_segments import segment_uploads
 
-    p = _parsed(spark, folder)
+    p = _parsed(spark, folder).persist()
     base = output_path(spark, "upload_segmentation")
     sinks.write_table(p.quarantine(), f"{base}/quarantine")
     scored, runs = segment_uploads(p)
     (scored.select("upload_id", "line_no", "customerid", *MEASURES, F.col("cluster").cast("int"))
      .write.mode("overwrite").partitionBy("upload_id").parquet(f"{base}/scored_customers"))
     sinks.write_table(runs, f"{base}/run_records", "json")
+    p.release()
     return spark.read.schema(
         "upload_id bigint, file_name string, status string, error string, rows_processed bigint, "
         "clusters int, silhouette double").json(f"{base}/run_records")

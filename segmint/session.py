@@ -11,17 +11,16 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for outputs and lineage cuts, from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. It is
-    only filled in here when it is unset and the session runs in local mode.
+    On a cluster this setting names storage every executor can reach. When
+    neither it nor a SparkContext checkpoint folder is set and the session
+    runs in local mode, a new temporary folder becomes the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="segmint-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="segmint-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
