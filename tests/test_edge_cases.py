@@ -183,3 +183,24 @@ def test_exact_quantiles_by_rank_selection_equal_percentile(spark, folder):
         got = cl.exact_quantiles(df, c, [0.25, 0.5, 0.75], accuracy=100, in_task=0, fetch=50)
         for g, w in zip(got, want):
             assert (math.isnan(g) and math.isnan(w)) or g == pytest.approx(w, rel=1e-12)
+
+
+def test_csv_upload_with_messy_headers(spark):
+    import os
+    import tempfile
+
+    from segmint.sources.customers import read_customers
+
+    # Made-up customers in a CSV file with blank-padded, mixed-case headers.
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "customers.csv")
+    with open(path, "w") as f:
+        f.write(" CustomerID ,Age,SPEND, Recency,Frequency,Category\n")
+        f.write("C1,25,520,10,5,Books\nC2,45,1500,30,12,Luxury\nC3,,900,5,20,Fashion\n")
+        f.write("C4,61,2200,90,2,Home\nC5,33,x,12,8,Books\n")
+    df = read_customers(spark, path, fmt="csv")
+    seg = segment(df, k=2)
+    out = {r["customerid"]: r for r in seg.scored.collect()}
+    assert set(out) == {"C1", "C2", "C3", "C4", "C5"}
+    assert out["C3"]["age"] == 39.0          # median of 25, 33, 45, 61 (39.0) in the int column
+    assert out["C5"]["spend"] == 1200.0      # malformed spend filled with the median of the rest
+    assert {r["cluster"] for r in out.values()} <= {0, 1}

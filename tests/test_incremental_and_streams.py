@@ -88,12 +88,16 @@ def test_rfm_stream_survives_restart(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     root = tempfile.mkdtemp(prefix="stream-")
     land = f"{root}/landing"
-    _land(spark, df, land, [F.col("loaded_at") < T(2025, 1, 5), F.col("loaded_at") >= T(2025, 1, 5)])
-    # First only the early file has arrived; then the stream resumes over both.
-    q = jobs.start_rfm_stream(spark, f"{land}/chunk=0[0]", f"{root}/state", f"{root}/ck")
-    q.awaitTermination()
-    q = jobs.start_rfm_stream(spark, f"{land}/*", f"{root}/state", f"{root}/ck2")
-    q.awaitTermination()
+    early, late = F.col("loaded_at") < T(2025, 1, 5), F.col("loaded_at") >= T(2025, 1, 5)
+    # First only the early file has arrived; after a stop the late one arrives
+    # and the stream resumes from the same checkpoint.
+    _land(spark, df, land, [early])
+    jobs.start_rfm_stream(spark, f"{land}/*", f"{root}/state", f"{root}/ck").awaitTermination()
+    first = sorted(map(tuple, jobs.rfm_stream_table(spark, f"{root}/state").collect()))
+    assert first == expected(spark, df.where(early))
+    _land(spark, df.where(late), f"{root}/later", [F.lit(True)])
+    os.rename(f"{root}/later/chunk=00", f"{land}/chunk=01")
+    jobs.start_rfm_stream(spark, f"{land}/*", f"{root}/state", f"{root}/ck").awaitTermination()
     got = sorted(map(tuple, jobs.rfm_stream_table(spark, f"{root}/state").collect()))
     assert got == expected(spark, df)
 
