@@ -19,8 +19,15 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: list | None = None
 
     def _commits(self) -> list[tuple[int, int]]:
+        """Committed versions; read once, then kept up to date by this writer."""
+        if self._known is None:
+            self._known = self._read_commits()
+        return self._known
+
+    def _read_commits(self) -> list[tuple[int, int]]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
         except AnalysisException:
@@ -47,3 +54,4 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/data/v={n}")
         (self.spark.createDataFrame([(n, int(batch_id))], COMMIT_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={n}"))
+        self._known = [*[c for c in self._commits() if c[0] != n], (n, int(batch_id))]
