@@ -22,7 +22,7 @@ from segmint.operators import purchases as pu
 from segmint.operators import shoppers as sh
 from segmint.plans import documents as docs
 from segmint.plans import sinks
-from segmint.plans.segmentation import Segmentation, prepare, segment, segment_clean
+from segmint.plans.segmentation import Segmentation, prepare, segment
 from segmint.session import output_path
 from segmint.sources import customers as cu
 from segmint.sources.tables import read_table
