@@ -208,3 +208,27 @@ def test_documents_agree_with_tables(spark, folder):
     assert rec["status"] == "completed" and rec["k"] == 4
     assert rec["rows_processed"] == read_table(spark, folder, "customer_measures").count()
     assert rec["silhouette"] == pytest.approx(sil, rel=1e-9)
+
+
+def test_full_job_writes_every_output_and_rerun_overwrites(spark, folder):
+    import glob
+    import os
+
+    from segmint.session import output_path
+
+    first = catalog.segmentation_job_reproducible(spark, folder).count()
+    again = catalog.segmentation_job_reproducible(spark, folder)
+    base = output_path(spark, "segmentation_reproducible")
+    assert again.count() == first == read_table(spark, folder, "customer_measures").count()
+    header = None
+    for part in sorted(glob.glob(os.path.join(base.replace("file:", ""), "scored_customers", "part-*.csv"))):
+        with open(part) as f:
+            header = f.readline().strip()
+        break
+    assert header == "customerid,age,spend,recency,frequency,cluster"
+    docs = spark.read.json(f"{base}/segment_profiles").collect()
+    assert len(docs) == 1 and docs[0]["numClusters"] == 4
+    chart = spark.read.json(f"{base}/chart_data").collect()
+    assert len(chart) == 1 and len(chart[0]["scatterPlot"]) == 1000
+    rec = spark.read.json(f"{base}/run_record").collect()
+    assert len(rec) == 1 and rec[0]["status"] == "completed" and rec[0]["rows_processed"] == first
