@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import language, mixing, personal_data, pieces, quality_lines, quality_model
+from segmint.llm import language, mixing, near_duplicates, personal_data, pieces, quality_lines, quality_model
 from segmint.sources.tables import read_table
 
 
@@ -49,6 +49,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.round_trip(docs, model).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
