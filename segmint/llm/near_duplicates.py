@@ -100,37 +100,60 @@ def neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def similar_links(sets: list[np.ndarray], right: np.ndarray, percent: int) -> np.ndarray:
+class _Lists:
+    """Inverted lists of some sets: how many values each shares with a given set."""
+
+    def __init__(self, sets: list[np.ndarray], listed: np.ndarray):
+        values = np.concatenate([sets[i] for i in listed])
+        owner = np.repeat(listed, [len(sets[i]) for i in listed])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owner, self.n = values[order], owner[order], len(sets)
+
+    def shared(self, mine: np.ndarray) -> np.ndarray:
+        low = np.searchsorted(self.values, mine, "left")
+        count = np.searchsorted(self.values, mine, "right") - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(self.owner[at], minlength=self.n)
+
+
+_FILL = np.uint64(2**64 - 1)
+
+
+def estimated_similarity(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Share of the smallest values of each union that both sketches hold; short sketches end in _FILL."""
+    merged = np.sort(np.hstack([np.broadcast_to(mine, others.shape), others]), axis=1)
+    real = merged[:, 1:] != _FILL
+    double = (merged[:, 1:] == merged[:, :-1]) & real
+    rank = np.arange(2, merged.shape[1] + 1) - np.cumsum(double, axis=1)
+    size = np.minimum(np.where(real, rank, 1).max(axis=1), RETAINED)
+    return (double & (rank <= RETAINED)).sum(axis=1) / size
+
+
+def similar_links(sets: list[np.ndarray], pivot: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set that it is linked with through similar pairs.
 
-    Only pairs with at least one member marked in ``right`` are compared, and
-    only while the two are not linked yet.
+    Sets are compared with those marked in ``pivot``; where all are marked,
+    with one another. Pairs that are linked already need no comparison.
     """
     label = np.arange(len(sets))
-    owners = np.flatnonzero(right)
-    kept = [s[:RETAINED] for s in sets]
-    values = np.concatenate([kept[i] for i in owners])
-    owner = np.repeat(owners, [len(kept[i]) for i in owners])
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    floor = percent / 100 - 0.3  # beyond 5.5 standard deviations of the estimate
-    for i, mine in enumerate(kept):
-        low, high = np.searchsorted(values, mine, "left"), np.searchsorted(values, mine, "right")
-        count = high - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        shared = np.bincount(owner[at], minlength=len(sets))
-        candidates = np.flatnonzero((shared >= floor * min(len(mine), RETAINED)) & (label != label[i]))
-        for j in candidates[np.argsort(-shared[candidates], kind="stable")]:
-            if label[i] == label[j] or min(len(sets[i]), len(sets[j])) * 100 < max(len(sets[i]), len(sets[j])) * percent:
-                continue
-            union = np.union1d(mine, kept[j])[:RETAINED]
-            both = np.isin(union, mine, assume_unique=True) & np.isin(union, kept[j], assume_unique=True)
-            if both.mean() < floor:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
-                low_label, high_label = sorted((label[i], label[j]))
-                label[label == high_label] = low_label
+    kept = np.full((len(sets), RETAINED), _FILL)
+    for row, s in zip(kept, sets, strict=True):
+        row[: len(s)] = s[:RETAINED]
+    listed = np.flatnonzero(pivot)
+    if not len(listed):
+        return label
+    retained, full = _Lists([s[:RETAINED] for s in sets], listed), _Lists(sets, listed)
+    size = np.array([len(s) for s in sets])
+    floor = percent / 100 - 0.3  # over five standard deviations of the estimate
+    for i in range(len(sets)) if pivot.all() else np.flatnonzero(~pivot):
+        shared = retained.shared(sets[i][:RETAINED])
+        near = np.flatnonzero((shared >= floor * min(size[i], RETAINED)) & (label != label[i]))
+        near = near[estimated_similarity(kept[i], kept[near]) >= floor] if len(near) else near
+        if len(near):
+            common = full.shared(sets[i])[near]
+            for j in near[100 * common >= percent * (size[i] + size[near] - common)]:
+                low, high = sorted((label[i], label[j]))
+                label[label == high] = low
     return label
 
 
@@ -139,7 +162,7 @@ def _compare(parts: DataFrame, percent: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         sets = [s for block in blocks(table.column("text")) for s in shingle_sets(block)]
-        label = similar_links(sets, table.column("pivot").to_numpy(), percent)
+        label = similar_links(sets, table.column("pivot").to_numpy().astype(bool), percent)
         linked = np.flatnonzero(label != np.arange(len(sets)))
         keys = lambda rows: pa.array([set_key(sets[i]) for i in rows], pa.binary())
         return pa.table({"a": keys(linked), "b": keys(label[linked])})

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import language, mixing, near_duplicates, personal_data, pieces, quality_lines, quality_model
+from segmint.llm import language, mixing, near_duplicates, personal_data, pieces, quality_lines, quality_model, repeated_text
 from segmint.sources.tables import read_table
 
 
@@ -67,6 +67,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every text once strings of 100 bytes that occur earlier are removed."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("kept_text")
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every text and whether its lines are content enough to keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
