@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import language, mixing, near_duplicates, personal_data, pieces, quality_lines, quality_model, repeated_text
+from segmint.llm import (
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    personal_data,
+    pieces,
+    quality_lines,
+    quality_model,
+    repeated_text,
+    vector_search,
+)
 from segmint.sources.tables import read_table
 
 
@@ -54,6 +65,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every text: their number, names, smallest coverage and places."""
+    found = licences.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.size("licences").cast("long").alias("n_licences"), F.array_join("licences.licence", ",").alias("names"),
+        F.array_min("licences.coverage").alias("least_coverage"), "licences",
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -67,6 +87,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows with the highest inner products for every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every text once strings of 100 bytes that occur earlier are removed."""
     return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("kept_text")
