@@ -31,8 +31,8 @@ from segmint.llm.storage import stored
 
 LENGTH, ANCHOR = 100, 24
 WINDOW = LENGTH - ANCHOR + 1
-# Runs ordered in one task, and the most runs of one anchor that go there.
-TASK_RUNS, ANCHOR_RUNS = 8000, 1000
+# About as many runs are ordered in one task. An anchor with more has its strings grouped instead.
+TASK_RUNS = 8000
 _PLACE = np.uint64((1 << 28) - 1)  # low bits of a packed hash hold its place in the block
 
 
@@ -157,7 +157,7 @@ def earlier_text(docs: DataFrame) -> DataFrame:
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("_surroundings")).where("_surroundings > 1")
     listed = (
         firsts.join(contested, "anchor")
-        .select("first.key", F.struct("anchor", "first.at", (F.col("_surroundings") > ANCHOR_RUNS).alias("crowded")).alias("run"))
+        .select("first.key", F.struct("anchor", "first.at", (F.col("_surroundings") > TASK_RUNS).alias("crowded")).alias("run"))
         .groupBy("key").agg(F.collect_list("run").alias("runs"))
         .join(first_ids, "key")
     )
