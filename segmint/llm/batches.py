@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 # Documents are hashed together up to this many bytes; a longer one has a block of its own.
 BLOCK_BYTES = 1 << 20
+# Batches are handled in parts of about this size, since results can be larger than texts.
+PART_BYTES = 4 << 20
 # Space and the control characters from tab to carriage return separate words.
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -127,8 +129,10 @@ def with_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = compute(batch)
-            columns = [batch.column(f.name) for f in kept] + [new[n] for n in fields]
-            yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
+            rows = max(batch.num_rows * PART_BYTES // max(batch.nbytes, 1), 1)
+            for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
+                new = compute(part)
+                columns = [part.column(f.name) for f in kept] + [new[n] for n in fields]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
 
     return df.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ RETAINED = 64
 # 48 are shared, and fewer than 26 in less than one pair of 10**9.
 LEAST_SHARED = 26
 # Classes and shingles of a neighbourhood that are compared as one block.
-BLOCK_CLASSES, BLOCK_SHINGLES = 48, 500_000
+BLOCK_CLASSES, BLOCK_SHINGLES = 128, 500_000
 
 
 def shingle_sets(block: Block, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -192,7 +192,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(
         members.join(sizes, "hood").withColumn("part", F.pmod(F.xxhash64("set_key"), "n_parts").cast("int")), "near-members"
     )
-    texts = lambda rows: rows.join(docs.withColumnRenamed("doc_id", "first_id"), "first_id").select("hood", "part", "pivot", "text")
+    # Only members' texts are compared; they are taken from the documents once.
+    kept = stored(
+        members.select("set_key", F.col("first_id").alias("doc_id")).join(docs, "doc_id").select("set_key", "text"), "near-texts"
+    )
+    texts = lambda rows: rows.join(kept, "set_key").select("hood", "part", "pivot", "text")
 
     # Everything against the members of part 0, which go to every part.
     everywhere = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("n_parts") - 1)).otherwise(F.array("part"))
@@ -209,10 +213,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         rest = rest.join(groups, "hood").withColumn("group", F.pmod(F.xxhash64("set_key", F.lit(1)), "n_groups"))
         pair = lambda part, group: (F.col(part) * F.col("n_groups") + F.col(group)).cast("long").alias("part")
         against = rest.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(
-            "first_id", "hood", pair("_part", "group"), F.lit(True).alias("pivot")
+            "set_key", "hood", pair("_part", "group"), F.lit(True).alias("pivot")
         )
         whole = large.join(groups, "hood").withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))).select(
-            "first_id", "hood", pair("part", "_group"), F.lit(False).alias("pivot")
+            "set_key", "hood", pair("part", "_group"), F.lit(False).alias("pivot")
         )
         links = links.union(stored(_compare(texts(against.union(whole)), percent), "near-links"))
     roots = components(links, "near-roots").withColumnRenamed("node", "set_key")
