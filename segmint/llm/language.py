@@ -83,15 +83,16 @@ def train(languages: list[str], features: np.ndarray, ridge: float = 1.0) -> Lan
     codes = codewords(len(known))
     label = np.searchsorted(known, languages)
     weight = np.sqrt(len(label) / len(known) / np.bincount(label, minlength=len(known)))[label, None]
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(float)
-    gram = (x * weight).T @ (x * weight) + ridge * np.eye(x.shape[1])
-    solved = np.linalg.solve(gram, (x * weight).T @ (codes[label] * weight))
+    x = np.hstack([features, np.ones((len(features), 1), np.float32)]) * weight.astype(np.float32)
+    gram = x.T @ x
+    gram[np.diag_indices_from(gram)] += ridge
+    solved = np.linalg.solve(gram, x.T @ (codes[label] * weight).astype(np.float32)).astype(float)
     error = (weight**2 * (np.sign(x @ solved) != codes[label])).mean(axis=0)
     trust = np.maximum(1 - 2 * error, 1e-3)
     return LanguageModel(known, codes, solved[:-1].astype(np.float32), solved[-1], trust / max(trust.sum(), 1e-9))
 
 
-def fit(docs: DataFrame, sample: int = 4000) -> LanguageModel | None:
+def fit(docs: DataFrame, sample: int = 2000) -> LanguageModel | None:
     """Learn from at most ``sample`` rows of ``docs`` (doc_id, text, lang); None without any.
 
     The sample is the rows with the smallest hashes of doc_id.

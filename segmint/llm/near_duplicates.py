@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from segmint.llm.batches import Block, blocks, mixed, with_columns
 from segmint.llm.components import components
-from segmint.llm.storage import stored
+from segmint.llm.storage import possibly_in, stored
 
 SHINGLE_WORDS = 5
 RETAINED = 64
@@ -193,9 +193,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         members.join(sizes, "hood").withColumn("part", F.pmod(F.xxhash64("set_key"), "n_parts").cast("int")), "near-members"
     )
     # Only members' texts are compared; they are taken from the documents once.
-    kept = stored(
-        members.select("set_key", F.col("first_id").alias("doc_id")).join(docs, "doc_id").select("set_key", "text"), "near-texts"
-    )
+    wanted = members.select("set_key", F.col("first_id").alias("doc_id"))
+    kept = stored(wanted.join(possibly_in(docs, wanted, "doc_id"), "doc_id").select("set_key", "text"), "near-texts")
     texts = lambda rows: rows.join(kept, "set_key").select("hood", "part", "pivot", "text")
 
     # Everything against the members of part 0, which go to every part.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmint.session import fresh_path
 
@@ -20,3 +21,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def possibly_in(df: DataFrame, ids: DataFrame, column: str, bits: int = 1 << 25) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in ``ids``, without a shuffle; few others pass.
+
+    The ids' hashes are marked in bitmaps of ``bits`` bits in all (4 MB), the
+    only thing that every task gets. A join must follow.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return (
+        df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket")
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_marks")
+    )

@@ -84,8 +84,8 @@ def _search(k: int):
         for row, values in zip(vectors, lists, strict=True):
             row[: len(values)] = values
         rows, row_ids = vectors[~is_query], ids[~is_query]
-        index, out = SlicedIndex(rows), []
-        for own, query in zip(ids[is_query], vectors[is_query], strict=True):
+        index, out = SlicedIndex(rows) if len(rows) else None, []
+        for own, query in zip(ids[is_query], vectors[is_query], strict=True) if index else ():
             own_rows = np.searchsorted(row_ids, own, "right") - np.searchsorted(row_ids, own)
             best = index.best(query, min(k + own_rows, len(rows)))
             best = best[row_ids[best] != own]
