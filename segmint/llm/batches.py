@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Documents are hashed together up to this many bytes; a longer one has a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 # Batches are handled in parts of about this size, since results can be larger than texts.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 # Space and the control characters from tab to carriage return separate words.
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
