@@ -383,589 +383,3 @@ def k_selection_sql(ks=range(2, 9)) -> str:
 
 
 K_SELECTION_SWEEP_SQL = k_selection_sql()
-
-
-def _centre_array(centres) -> Column:
-    """array<struct<cluster:int, c:array<double>>> literal of (cluster, coords) pairs."""
-    return F.array(*[F.struct(F.lit(int(j)).alias("cluster"),
-                              F.array(*[F.lit(float(v)) for v in c]).alias("c")) for j, c in centres])
-
-
-def _nearest_in_array(arr: Column, pts: Sequence[Column]) -> Column:
-    def d2(x):
-        out = None
-        for i, p in enumerate(pts):
-            t = (p - x["c"][i]) * (p - x["c"][i])
-            out = t if out is None else out + t
-        return out
-
-    return F.array_min(F.transform(arr, lambda x: F.struct(d2(x).alias("d2"), x["cluster"].alias("cluster"))))
-
-
-# Reference SQL (DuckDB) for the deterministic k-means. It runs a fixed
-# number of Lloyd rounds in a recursive CTE; once assignments stop changing
-# the centres are a fixed point, so this equals stopping at convergence.
-def deterministic_kmeans_cte(k: int = DEFAULT_K, points: str = "scaled",
-                             order: str = "customerid, age, spend, recency, frequency",
-                             rounds: int = MAX_ITER, suffix: str = "") -> str:
-    """CTEs ``pts{suffix}``, ``iter{suffix}`` (centres per round), ``centres{suffix}``
-    (final) and ``assigned{suffix}`` (rows with cluster and distance)."""
-    s = suffix
-    d = ("(p.s_age - c.ca) * (p.s_age - c.ca) + (p.s_spend - c.cs) * (p.s_spend - c.cs)"
-         " + (p.s_recency - c.cr) * (p.s_recency - c.cr) + (p.s_frequency - c.cf) * (p.s_frequency - c.cf)")
-    return f"""
-pts{s} AS (SELECT row_number() OVER () AS rid, * FROM {points}),
-ranked{s} AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM pts{s}),
-firstrow{s} AS (SELECT s_age, s_spend, s_recency, s_frequency, min(rn) AS rn FROM ranked{s}
-                GROUP BY s_age, s_spend, s_recency, s_frequency),
-init{s} AS (SELECT (row_number() OVER (ORDER BY rn) - 1)::INT AS cid, s_age AS ca, s_spend AS cs,
-                   s_recency AS cr, s_frequency AS cf FROM firstrow{s} QUALIFY cid < {k}),
-iter{s} AS (
-  SELECT 0 AS it, cid, ca, cs, cr, cf FROM init{s}
-  UNION ALL
-  SELECT * FROM (
-    WITH cur AS (SELECT * FROM iter{s}),
-    asg AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}).c AS cid, any_value(p.s_age) AS s_age,
-                   any_value(p.s_spend) AS s_spend, any_value(p.s_recency) AS s_recency,
-                   any_value(p.s_frequency) AS s_frequency
-            FROM pts{s} p CROSS JOIN cur c GROUP BY p.rid),
-    upd AS (SELECT cid, avg(s_age) AS ca, avg(s_spend) AS cs, avg(s_recency) AS cr, avg(s_frequency) AS cf
-            FROM asg GROUP BY cid)
-    SELECT cur.it + 1, cur.cid, coalesce(upd.ca, cur.ca), coalesce(upd.cs, cur.cs), coalesce(upd.cr, cur.cr),
-           coalesce(upd.cf, cur.cf)
-    FROM cur LEFT JOIN upd USING (cid) WHERE cur.it < {rounds})),
-centres{s} AS (SELECT cid, ca, cs, cr, cf FROM iter{s} WHERE it = (SELECT max(it) FROM iter{s})),
-best{s} AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}) AS b FROM pts{s} p CROSS JOIN centres{s} c
-            GROUP BY p.rid),
-assigned{s} AS (SELECT p.*, best{s}.b.c AS cluster, sqrt(best{s}.b.d) AS distance
-                FROM pts{s} p JOIN best{s} USING (rid))
-"""
-
-
-def silhouette_rows_cte(assigned: str = "assigned", suffix: str = "") -> str:
-    """Per-row silhouette by brute force over all pairs (squared Euclidean)."""
-    s = suffix
-    return f"""
-pair{s} AS (
-  SELECT a.rid, a.cluster AS own, b.cluster AS other,
-         sum((a.s_age - b.s_age) ^ 2 + (a.s_spend - b.s_spend) ^ 2 + (a.s_recency - b.s_recency) ^ 2
-             + (a.s_frequency - b.s_frequency) ^ 2) AS total, count(*) AS n
-  FROM {assigned} a JOIN {assigned} b ON a.rid <> b.rid GROUP BY a.rid, a.cluster, b.cluster),
-sizes{s} AS (SELECT cluster, count(*) AS n FROM {assigned} GROUP BY cluster),
-ab{s} AS (
-  SELECT x.rid, x.cluster,
-         (SELECT p.total / p.n FROM pair{s} p WHERE p.rid = x.rid AND p.other = x.cluster) AS a,
-         (SELECT min(p.total / p.n) FROM pair{s} p WHERE p.rid = x.rid AND p.other <> x.cluster) AS b,
-         (SELECT n FROM sizes{s} z WHERE z.cluster = x.cluster) AS own_n,
-         (SELECT count(*) FROM sizes{s}) AS clusters
-  FROM {assigned} x),
-sil{s} AS (
-  SELECT rid, cluster, CASE WHEN clusters < 2 THEN NULL WHEN own_n = 1 THEN 0.0
-                            WHEN a < b THEN 1 - a / b WHEN a > b THEN b / a - 1 ELSE 0.0 END AS s
-  FROM ab{s})
-"""
-
-
-def _segmentation_sql(body: str, k: int = DEFAULT_K) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {deterministic_kmeans_cte(k)} {body}").replace(
-        "WITH ", "WITH RECURSIVE ", 1)
-
-
-# The deterministic segmentation of the cleaned customer table as a CTE prefix.
-def segmentation_sql(body: str) -> str:
-    return _segmentation_sql(body)
-
-
-KMEANS_REPRODUCIBLE_CENTERS_SQL = segmentation_sql("""
-SELECT c.cid AS cluster, c.ca AS c_age, c.cs AS c_spend, c.cr AS c_recency, c.cf AS c_frequency,
-       (SELECT count(*) FROM assigned a WHERE a.cluster = c.cid)::BIGINT AS size
-FROM centres c
-""")
-
-KMEANS_ASSIGNMENTS_SQL = segmentation_sql("SELECT customerid, cluster, distance FROM assigned")
-
-SEGMENTATION_REPRODUCIBLE_SQL = segmentation_sql(
-    "SELECT customerid, age, spend, recency, frequency, cluster FROM assigned")
-
-SILHOUETTE_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + " SELECT avg(s) AS silhouette FROM sil")
-
-SILHOUETTE_PER_CLUSTER_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + """
-SELECT cluster, count(*)::BIGINT AS size, avg(s) AS silhouette FROM sil GROUP BY cluster""")
-
-CLUSTER_METRICS_SQL = segmentation_sql(""",
-per_round AS (
-  SELECT i.it + 1 AS rnd, p.rid,
-         min({'d': (p.s_age - i.ca) ^ 2 + (p.s_spend - i.cs) ^ 2 + (p.s_recency - i.cr) ^ 2
-                    + (p.s_frequency - i.cf) ^ 2, 'c': i.cid}).c AS cid
-  FROM pts p JOIN iter i ON i.it < 20 GROUP BY i.it, p.rid),
-changes AS (
-  SELECT a.rnd, count(*) FILTER (WHERE a.cid <> b.cid) AS changed
-  FROM per_round a JOIN per_round b ON a.rid = b.rid AND b.rnd = a.rnd - 1 GROUP BY a.rnd)
-SELECT 4 AS k, (SELECT count(DISTINCT cluster) FROM assigned)::INT AS clusters,
-       (SELECT count(*) FROM assigned)::BIGINT AS rows,
-       coalesce((SELECT min(rnd) FROM changes WHERE changed = 0), 20)::INT AS iterations,
-       (SELECT sum(distance * distance) FROM assigned) AS cost
-""")
-
-
-def k_selection_sql(ks=range(2, 9)) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    ctes = ", ".join(deterministic_kmeans_cte(k, suffix=f"_{k}") + ", " +
-                     silhouette_rows_cte(f"assigned_{k}", suffix=f"_{k}") for k in ks)
-    body = " UNION ALL ".join(
-        f"SELECT {k} AS k, (SELECT count(DISTINCT cluster) FROM assigned_{k})::INT AS clusters, "
-        f"(SELECT sum(distance * distance) FROM assigned_{k}) AS cost, (SELECT avg(s) FROM sil_{k}) AS silhouette"
-        for k in ks)
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {ctes} {body}").replace("WITH ", "WITH RECURSIVE ", 1)
-
-
-K_SELECTION_SWEEP_SQL = k_selection_sql()
-
-
-def _centre_array(centres) -> Column:
-    """array<struct<cluster:int, c:array<double>>> literal of (cluster, coords) pairs."""
-    return F.array(*[F.struct(F.lit(int(j)).alias("cluster"),
-                              F.array(*[F.lit(float(v)) for v in c]).alias("c")) for j, c in centres])
-
-
-def _nearest_in_array(arr: Column, pts: Sequence[Column]) -> Column:
-    def d2(x):
-        out = None
-        for i, p in enumerate(pts):
-            t = (p - x["c"][i]) * (p - x["c"][i])
-            out = t if out is None else out + t
-        return out
-
-    return F.array_min(F.transform(arr, lambda x: F.struct(d2(x).alias("d2"), x["cluster"].alias("cluster"))))
-
-
-def lloyd_many(df: DataFrame, inits: dict, point_cols: Sequence[str], max_iter: int = MAX_ITER) -> dict:
-    """Several deterministic k-means runs (one per key of ``inits``) in shared passes.
-
-    Each round is one scan and one global aggregation for all runs still
-    active: every run contributes its nearest-centre column, and per-(run,
-    cluster) sums are conditional aggregates, so sweeping k costs
-    max(rounds) jobs instead of the sum over runs. Each run follows exactly
-    the rules of ``lloyd``.
-    """
-    point_cols = tuple(point_cols)
-    dims = len(point_cols)
-    pts = [F.col(c) for c in point_cols]
-    state = {r: {"centres": [(j, tuple(c)) for j, c in enumerate(init)], "prev": None, "it": 0, "done": False,
-                 "stats": {}} for r, init in inits.items() if init}
-    sq = None
-    for p in pts:
-        sq = p * p if sq is None else sq + p * p
-    for it in range(1, max_iter + 1):
-        active = [r for r, s in state.items() if not s["done"]]
-        if not active:
-            break
-        cols = {}
-        for r in active:
-            s = state[r]
-            cur = nearest_centre(pts, s["centres"])
-            cols[f"c{r}"] = cur.getField("cluster")
-            cols[f"d{r}"] = cur.getField("d2")
-            cols[f"h{r}"] = F.lit(1) if s["prev"] is None else (
-                nearest_centre(pts, s["prev"]).getField("cluster") != cur.getField("cluster")).cast("int")
-        laid = df.select(*point_cols, sq.alias("_sq"), *[v.alias(k) for k, v in cols.items()])
-        aggs = []
-        for r in active:
-            for j, _ in state[r]["centres"]:
-                on = F.col(f"c{r}") == j
-                aggs.append(F.sum(F.when(on, 1).otherwise(0)).alias(f"n_{r}_{j}"))
-                aggs += [F.sum(F.when(on, F.col(c))).alias(f"s_{r}_{j}_{i}") for i, c in enumerate(point_cols)]
-                aggs.append(F.sum(F.when(on, F.col("_sq"))).alias(f"q_{r}_{j}"))
-                aggs.append(F.sum(F.when(on, F.col(f"d{r}"))).alias(f"d_{r}_{j}"))
-                aggs.append(F.sum(F.when(on, F.col(f"h{r}"))).alias(f"h_{r}_{j}"))
-        row = laid.agg(*aggs).first()
-        for r in active:
-            s = state[r]
-            stats, n_changed = {}, 0
-            for j, _ in s["centres"]:
-                n = row[f"n_{r}_{j}"]
-                if n:
-                    stats[j] = ClusterStats(int(n), tuple(float(row[f"s_{r}_{j}_{i}"]) for i in range(dims)),
-                                            float(row[f"q_{r}_{j}"]), float(row[f"d_{r}_{j}"]))
-                    n_changed += int(row[f"h_{r}_{j}"])
-            s["stats"], s["it"] = stats, it
-            if n_changed == 0:
-                s["done"] = True
-                continue
-            moved = dict(s["centres"])
-            for c, st in stats.items():
-                moved[c] = tuple(v / st.size for v in st.sums)
-            s["prev"], s["centres"] = s["centres"], sorted(moved.items())
-    fits = {}
-    for r, s in state.items():
-        fit = KMeansFit(len(s["centres"]), point_cols, s["centres"], s["it"])
-        fit.stats = s["stats"] if s["done"] else final_stats(df, fit)
-        fits[r] = fit
-    return fits
-
-
-# Reference SQL (DuckDB) for the deterministic k-means. It runs a fixed
-# number of Lloyd rounds in a recursive CTE; once assignments stop changing
-# the centres are a fixed point, so this equals stopping at convergence.
-def deterministic_kmeans_cte(k: int = DEFAULT_K, points: str = "scaled",
-                             order: str = "customerid, age, spend, recency, frequency",
-                             rounds: int = MAX_ITER, suffix: str = "") -> str:
-    """CTEs ``pts{suffix}``, ``iter{suffix}`` (centres per round), ``centres{suffix}``
-    (final) and ``assigned{suffix}`` (rows with cluster and distance)."""
-    s = suffix
-    d = ("(p.s_age - c.ca) * (p.s_age - c.ca) + (p.s_spend - c.cs) * (p.s_spend - c.cs)"
-         " + (p.s_recency - c.cr) * (p.s_recency - c.cr) + (p.s_frequency - c.cf) * (p.s_frequency - c.cf)")
-    return f"""
-pts{s} AS (SELECT row_number() OVER () AS rid, * FROM {points}),
-ranked{s} AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM pts{s}),
-firstrow{s} AS (SELECT s_age, s_spend, s_recency, s_frequency, min(rn) AS rn FROM ranked{s}
-                GROUP BY s_age, s_spend, s_recency, s_frequency),
-init{s} AS (SELECT (row_number() OVER (ORDER BY rn) - 1)::INT AS cid, s_age AS ca, s_spend AS cs,
-                   s_recency AS cr, s_frequency AS cf FROM firstrow{s} QUALIFY cid < {k}),
-iter{s} AS (
-  SELECT 0 AS it, cid, ca, cs, cr, cf FROM init{s}
-  UNION ALL
-  SELECT * FROM (
-    WITH cur AS (SELECT * FROM iter{s}),
-    asg AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}).c AS cid, any_value(p.s_age) AS s_age,
-                   any_value(p.s_spend) AS s_spend, any_value(p.s_recency) AS s_recency,
-                   any_value(p.s_frequency) AS s_frequency
-            FROM pts{s} p CROSS JOIN cur c GROUP BY p.rid),
-    upd AS (SELECT cid, avg(s_age) AS ca, avg(s_spend) AS cs, avg(s_recency) AS cr, avg(s_frequency) AS cf
-            FROM asg GROUP BY cid)
-    SELECT cur.it + 1, cur.cid, coalesce(upd.ca, cur.ca), coalesce(upd.cs, cur.cs), coalesce(upd.cr, cur.cr),
-           coalesce(upd.cf, cur.cf)
-    FROM cur LEFT JOIN upd USING (cid) WHERE cur.it < {rounds})),
-centres{s} AS (SELECT cid, ca, cs, cr, cf FROM iter{s} WHERE it = (SELECT max(it) FROM iter{s})),
-best{s} AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}) AS b FROM pts{s} p CROSS JOIN centres{s} c
-            GROUP BY p.rid),
-assigned{s} AS (SELECT p.*, best{s}.b.c AS cluster, sqrt(best{s}.b.d) AS distance
-                FROM pts{s} p JOIN best{s} USING (rid))
-"""
-
-
-def silhouette_rows_cte(assigned: str = "assigned", suffix: str = "") -> str:
-    """Per-row silhouette by brute force over all pairs (squared Euclidean)."""
-    s = suffix
-    return f"""
-pair{s} AS (
-  SELECT a.rid, a.cluster AS own, b.cluster AS other,
-         sum((a.s_age - b.s_age) ^ 2 + (a.s_spend - b.s_spend) ^ 2 + (a.s_recency - b.s_recency) ^ 2
-             + (a.s_frequency - b.s_frequency) ^ 2) AS total, count(*) AS n
-  FROM {assigned} a JOIN {assigned} b ON a.rid <> b.rid GROUP BY a.rid, a.cluster, b.cluster),
-sizes{s} AS (SELECT cluster, count(*) AS n FROM {assigned} GROUP BY cluster),
-ab{s} AS (
-  SELECT x.rid, x.cluster,
-         (SELECT p.total / p.n FROM pair{s} p WHERE p.rid = x.rid AND p.other = x.cluster) AS a,
-         (SELECT min(p.total / p.n) FROM pair{s} p WHERE p.rid = x.rid AND p.other <> x.cluster) AS b,
-         (SELECT n FROM sizes{s} z WHERE z.cluster = x.cluster) AS own_n,
-         (SELECT count(*) FROM sizes{s}) AS clusters
-  FROM {assigned} x),
-sil{s} AS (
-  SELECT rid, cluster, CASE WHEN clusters < 2 THEN NULL WHEN own_n = 1 THEN 0.0
-                            WHEN a < b THEN 1 - a / b WHEN a > b THEN b / a - 1 ELSE 0.0 END AS s
-  FROM ab{s})
-"""
-
-
-def _segmentation_sql(body: str, k: int = DEFAULT_K) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {deterministic_kmeans_cte(k)} {body}").replace(
-        "WITH ", "WITH RECURSIVE ", 1)
-
-
-# The deterministic segmentation of the cleaned customer table as a CTE prefix.
-def segmentation_sql(body: str) -> str:
-    return _segmentation_sql(body)
-
-
-KMEANS_REPRODUCIBLE_CENTERS_SQL = segmentation_sql("""
-SELECT c.cid AS cluster, c.ca AS c_age, c.cs AS c_spend, c.cr AS c_recency, c.cf AS c_frequency,
-       (SELECT count(*) FROM assigned a WHERE a.cluster = c.cid)::BIGINT AS size
-FROM centres c
-""")
-
-KMEANS_ASSIGNMENTS_SQL = segmentation_sql("SELECT customerid, cluster, distance FROM assigned")
-
-SEGMENTATION_REPRODUCIBLE_SQL = segmentation_sql(
-    "SELECT customerid, age, spend, recency, frequency, cluster FROM assigned")
-
-SILHOUETTE_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + " SELECT avg(s) AS silhouette FROM sil")
-
-SILHOUETTE_PER_CLUSTER_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + """
-SELECT cluster, count(*)::BIGINT AS size, avg(s) AS silhouette FROM sil GROUP BY cluster""")
-
-CLUSTER_METRICS_SQL = segmentation_sql(""",
-per_round AS (
-  SELECT i.it + 1 AS rnd, p.rid,
-         min({'d': (p.s_age - i.ca) ^ 2 + (p.s_spend - i.cs) ^ 2 + (p.s_recency - i.cr) ^ 2
-                    + (p.s_frequency - i.cf) ^ 2, 'c': i.cid}).c AS cid
-  FROM pts p JOIN iter i ON i.it < 20 GROUP BY i.it, p.rid),
-changes AS (
-  SELECT a.rnd, count(*) FILTER (WHERE a.cid <> b.cid) AS changed
-  FROM per_round a JOIN per_round b ON a.rid = b.rid AND b.rnd = a.rnd - 1 GROUP BY a.rnd)
-SELECT 4 AS k, (SELECT count(DISTINCT cluster) FROM assigned)::INT AS clusters,
-       (SELECT count(*) FROM assigned)::BIGINT AS rows,
-       coalesce((SELECT min(rnd) FROM changes WHERE changed = 0), 20)::INT AS iterations,
-       (SELECT sum(distance * distance) FROM assigned) AS cost
-""")
-
-
-def k_selection_sql(ks=range(2, 9)) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    ctes = ", ".join(deterministic_kmeans_cte(k, suffix=f"_{k}") + ", " +
-                     silhouette_rows_cte(f"assigned_{k}", suffix=f"_{k}") for k in ks)
-    body = " UNION ALL ".join(
-        f"SELECT {k} AS k, (SELECT count(DISTINCT cluster) FROM assigned_{k})::INT AS clusters, "
-        f"(SELECT sum(distance * distance) FROM assigned_{k}) AS cost, (SELECT avg(s) FROM sil_{k}) AS silhouette"
-        for k in ks)
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {ctes} {body}").replace("WITH ", "WITH RECURSIVE ", 1)
-
-
-K_SELECTION_SWEEP_SQL = k_selection_sql()
-
-
-def _centre_array(centres) -> Column:
-    """array<struct<cluster:int, c:array<double>>> literal of (cluster, coords) pairs."""
-    return F.array(*[F.struct(F.lit(int(j)).alias("cluster"),
-                              F.array(*[F.lit(float(v)) for v in c]).alias("c")) for j, c in centres])
-
-
-def _nearest_in_array(arr: Column, pts: Sequence[Column]) -> Column:
-    def d2(x):
-        out = None
-        for i, p in enumerate(pts):
-            t = (p - x["c"][i]) * (p - x["c"][i])
-            out = t if out is None else out + t
-        return out
-
-    return F.array_min(F.transform(arr, lambda x: F.struct(d2(x).alias("d2"), x["cluster"].alias("cluster"))))
-
-
-def lloyd_many(df: DataFrame, inits: dict, point_cols: Sequence[str], max_iter: int = MAX_ITER) -> dict:
-    """Several deterministic k-means runs (one per key of ``inits``) in shared passes.
-
-    Each round scans ``df`` once for all runs still active: every row yields
-    one (run, cluster) entry per run, reduced by one partial aggregation, so
-    sweeping k costs max(rounds) jobs instead of the sum over runs. The runs'
-    centres travel as one array value, which keeps the generated code the
-    same from round to round. Each run follows exactly the rules of ``lloyd``.
-    """
-    point_cols = tuple(point_cols)
-    dims = len(point_cols)
-    pts = [F.col(c) for c in point_cols]
-    state = {r: {"centres": [(j, tuple(c)) for j, c in enumerate(init)], "prev": None, "it": 0, "done": False,
-                 "stats": {}} for r, init in inits.items() if init}
-    for it in range(1, max_iter + 1):
-        active = [r for r, s in state.items() if not s["done"]]
-        if not active:
-            break
-        runs = F.array(*[F.struct(F.lit(r).alias("run"), _centre_array(state[r]["centres"]).alias("cur"),
-                                  _centre_array(state[r]["prev"] or state[r]["centres"]).alias("prev"),
-                                  F.lit(state[r]["prev"] is None).alias("first")) for r in active])
-
-        def entry(x):
-            cur = _nearest_in_array(x["cur"], pts)
-            prev = _nearest_in_array(x["prev"], pts)
-            ch = F.when(x["first"] | (prev["cluster"] != cur["cluster"]), 1).otherwise(0)
-            return F.struct(x["run"].alias("run"), cur["cluster"].alias("c"), cur["d2"].alias("d2"), ch.alias("ch"))
-
-        laid = df.select(*point_cols, F.inline(F.transform(runs, entry)))
-        rows = laid.groupBy("run", "c").agg(*_round_aggs(point_cols, F.col("d2"), F.col("ch"))).collect()
-        per_run: dict = {r: [] for r in active}
-        for row in rows:
-            per_run[row["run"]].append(row)
-        for r in active:
-            s = state[r]
-            stats, n_changed = _collect_stats(per_run[r], dims)
-            s["stats"], s["it"] = stats, it
-            if n_changed == 0:
-                s["done"] = True
-                continue
-            moved = dict(s["centres"])
-            for c, st in stats.items():
-                moved[c] = tuple(v / st.size for v in st.sums)
-            s["prev"], s["centres"] = s["centres"], sorted(moved.items())
-    fits = {}
-    for r, s in state.items():
-        fit = KMeansFit(len(s["centres"]), point_cols, s["centres"], s["it"])
-        fit.stats = s["stats"] if s["done"] else final_stats(df, fit)
-        fits[r] = fit
-    return fits
-
-
-# Reference SQL (DuckDB) for the deterministic k-means. It runs a fixed
-# number of Lloyd rounds in a recursive CTE; once assignments stop changing
-# the centres are a fixed point, so this equals stopping at convergence.
-def deterministic_kmeans_cte(k: int = DEFAULT_K, points: str = "scaled",
-                             order: str = "customerid, age, spend, recency, frequency",
-                             rounds: int = MAX_ITER, suffix: str = "") -> str:
-    """CTEs ``pts{suffix}``, ``iter{suffix}`` (centres per round), ``centres{suffix}``
-    (final) and ``assigned{suffix}`` (rows with cluster and distance)."""
-    s = suffix
-    d = ("(p.s_age - c.ca) * (p.s_age - c.ca) + (p.s_spend - c.cs) * (p.s_spend - c.cs)"
-         " + (p.s_recency - c.cr) * (p.s_recency - c.cr) + (p.s_frequency - c.cf) * (p.s_frequency - c.cf)")
-    return f"""
-pts{s} AS (SELECT row_number() OVER () AS rid, * FROM {points}),
-ranked{s} AS (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM pts{s}),
-firstrow{s} AS (SELECT s_age, s_spend, s_recency, s_frequency, min(rn) AS rn FROM ranked{s}
-                GROUP BY s_age, s_spend, s_recency, s_frequency),
-init{s} AS (SELECT (row_number() OVER (ORDER BY rn) - 1)::INT AS cid, s_age AS ca, s_spend AS cs,
-                   s_recency AS cr, s_frequency AS cf FROM firstrow{s} QUALIFY cid < {k}),
-iter{s} AS (
-  SELECT 0 AS it, cid, ca, cs, cr, cf FROM init{s}
-  UNION ALL
-  SELECT * FROM (
-    WITH cur AS (SELECT * FROM iter{s}),
-    asg AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}).c AS cid, any_value(p.s_age) AS s_age,
-                   any_value(p.s_spend) AS s_spend, any_value(p.s_recency) AS s_recency,
-                   any_value(p.s_frequency) AS s_frequency
-            FROM pts{s} p CROSS JOIN cur c GROUP BY p.rid),
-    upd AS (SELECT cid, avg(s_age) AS ca, avg(s_spend) AS cs, avg(s_recency) AS cr, avg(s_frequency) AS cf
-            FROM asg GROUP BY cid)
-    SELECT cur.it + 1, cur.cid, coalesce(upd.ca, cur.ca), coalesce(upd.cs, cur.cs), coalesce(upd.cr, cur.cr),
-           coalesce(upd.cf, cur.cf)
-    FROM cur LEFT JOIN upd USING (cid) WHERE cur.it < {rounds})),
-centres{s} AS (SELECT cid, ca, cs, cr, cf FROM iter{s} WHERE it = (SELECT max(it) FROM iter{s})),
-best{s} AS (SELECT p.rid, min({{'d': {d}, 'c': c.cid}}) AS b FROM pts{s} p CROSS JOIN centres{s} c
-            GROUP BY p.rid),
-assigned{s} AS (SELECT p.*, best{s}.b.c AS cluster, sqrt(best{s}.b.d) AS distance
-                FROM pts{s} p JOIN best{s} USING (rid))
-"""
-
-
-def silhouette_rows_cte(assigned: str = "assigned", suffix: str = "") -> str:
-    """Per-row silhouette by brute force over all pairs (squared Euclidean)."""
-    s = suffix
-    return f"""
-pair{s} AS (
-  SELECT a.rid, a.cluster AS own, b.cluster AS other,
-         sum((a.s_age - b.s_age) ^ 2 + (a.s_spend - b.s_spend) ^ 2 + (a.s_recency - b.s_recency) ^ 2
-             + (a.s_frequency - b.s_frequency) ^ 2) AS total, count(*) AS n
-  FROM {assigned} a JOIN {assigned} b ON a.rid <> b.rid GROUP BY a.rid, a.cluster, b.cluster),
-sizes{s} AS (SELECT cluster, count(*) AS n FROM {assigned} GROUP BY cluster),
-ab{s} AS (
-  SELECT x.rid, x.cluster,
-         (SELECT p.total / p.n FROM pair{s} p WHERE p.rid = x.rid AND p.other = x.cluster) AS a,
-         (SELECT min(p.total / p.n) FROM pair{s} p WHERE p.rid = x.rid AND p.other <> x.cluster) AS b,
-         (SELECT n FROM sizes{s} z WHERE z.cluster = x.cluster) AS own_n,
-         (SELECT count(*) FROM sizes{s}) AS clusters
-  FROM {assigned} x),
-sil{s} AS (
-  SELECT rid, cluster, CASE WHEN clusters < 2 THEN NULL WHEN own_n = 1 THEN 0.0
-                            WHEN a < b THEN 1 - a / b WHEN a > b THEN b / a - 1 ELSE 0.0 END AS s
-  FROM ab{s})
-"""
-
-
-def _segmentation_sql(body: str, k: int = DEFAULT_K) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {deterministic_kmeans_cte(k)} {body}").replace(
-        "WITH ", "WITH RECURSIVE ", 1)
-
-
-# The deterministic segmentation of the cleaned customer table as a CTE prefix.
-def segmentation_sql(body: str) -> str:
-    return _segmentation_sql(body)
-
-
-KMEANS_REPRODUCIBLE_CENTERS_SQL = segmentation_sql("""
-SELECT c.cid AS cluster, c.ca AS c_age, c.cs AS c_spend, c.cr AS c_recency, c.cf AS c_frequency,
-       (SELECT count(*) FROM assigned a WHERE a.cluster = c.cid)::BIGINT AS size
-FROM centres c
-""")
-
-KMEANS_ASSIGNMENTS_SQL = segmentation_sql("SELECT customerid, cluster, distance FROM assigned")
-
-SEGMENTATION_REPRODUCIBLE_SQL = segmentation_sql(
-    "SELECT customerid, age, spend, recency, frequency, cluster FROM assigned")
-
-SILHOUETTE_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + " SELECT avg(s) AS silhouette FROM sil")
-
-SILHOUETTE_PER_CLUSTER_SQL = segmentation_sql(", " + silhouette_rows_cte().strip() + """
-SELECT cluster, count(*)::BIGINT AS size, avg(s) AS silhouette FROM sil GROUP BY cluster""")
-
-CLUSTER_METRICS_SQL = segmentation_sql(""",
-per_round AS (
-  SELECT i.it + 1 AS rnd, p.rid,
-         min({'d': (p.s_age - i.ca) ^ 2 + (p.s_spend - i.cs) ^ 2 + (p.s_recency - i.cr) ^ 2
-                    + (p.s_frequency - i.cf) ^ 2, 'c': i.cid}).c AS cid
-  FROM pts p JOIN iter i ON i.it < 20 GROUP BY i.it, p.rid),
-changes AS (
-  SELECT a.rnd, count(*) FILTER (WHERE a.cid <> b.cid) AS changed
-  FROM per_round a JOIN per_round b ON a.rid = b.rid AND b.rnd = a.rnd - 1 GROUP BY a.rnd)
-SELECT 4 AS k, (SELECT count(DISTINCT cluster) FROM assigned)::INT AS clusters,
-       (SELECT count(*) FROM assigned)::BIGINT AS rows,
-       coalesce((SELECT min(rnd) FROM changes WHERE changed = 0), 20)::INT AS iterations,
-       (SELECT sum(distance * distance) FROM assigned) AS cost
-""")
-
-
-def k_selection_sql(ks=range(2, 9)) -> str:
-    from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
-
-    ctes = ", ".join(deterministic_kmeans_cte(k, suffix=f"_{k}") + ", " +
-                     silhouette_rows_cte(f"assigned_{k}", suffix=f"_{k}") for k in ks)
-    body = " UNION ALL ".join(
-        f"SELECT {k} AS k, (SELECT count(DISTINCT cluster) FROM assigned_{k})::INT AS clusters, "
-        f"(SELECT sum(distance * distance) FROM assigned_{k}) AS cost, (SELECT avg(s) FROM sil_{k}) AS silhouette"
-        for k in ks)
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {ctes} {body}").replace("WITH ", "WITH RECURSIVE ", 1)
-
-
-K_SELECTION_SWEEP_SQL = k_selection_sql()
-
-
-def lloyd_many(df: DataFrame, inits: dict, point_cols: Sequence[str], max_iter: int = MAX_ITER) -> dict:
-    """Several deterministic k-means runs (one per key of ``inits``) in shared passes.
-
-    Each round scans ``df`` once for every run still active: the runs'
-    assignments are laid out as (run, cluster) rows and reduced by one
-    partial aggregation, so sweeping k costs max(rounds) jobs instead of
-    the sum over runs. Each run follows exactly the rules of ``lloyd``.
-    """
-    point_cols = tuple(point_cols)
-    dims = len(point_cols)
-    pts = [F.col(c) for c in point_cols]
-    state = {r: {"centres": [(j, tuple(c)) for j, c in enumerate(init)], "prev": None, "it": 0, "done": False,
-                 "stats": {}} for r, init in inits.items() if init}
-    for it in range(1, max_iter + 1):
-        active = [r for r, s in state.items() if not s["done"]]
-        if not active:
-            break
-        entries = []
-        for r in active:
-            s = state[r]
-            cur = nearest_centre(pts, s["centres"])
-            ch = F.lit(1) if s["prev"] is None else (
-                nearest_centre(pts, s["prev"]).getField("cluster") != cur.getField("cluster")).cast("int")
-            entries.append(F.struct(F.lit(r).alias("run"), cur.getField("cluster").alias("c"),
-                                    cur.getField("d2").alias("d2"), ch.alias("ch")))
-        laid = df.select(*point_cols, F.inline(F.array(*entries)))
-        rows = laid.groupBy("run", "c").agg(*_round_aggs(point_cols, F.col("d2"), F.col("ch"))).collect()
-        per_run: dict = {r: [] for r in active}
-        for row in rows:
-            per_run[row["run"]].append(row)
-        for r in active:
-            s = state[r]
-            stats, n_changed = _collect_stats(per_run[r], dims)
-            s["stats"], s["it"] = stats, it
-            if n_changed == 0:
-                s["done"] = True
-                continue
-            moved = dict(s["centres"])
-            for c, st in stats.items():
-                moved[c] = tuple(v / st.size for v in st.sums)
-            s["prev"], s["centres"] = s["centres"], sorted(moved.items())
-    fits = {}
-    for r, s in state.items():
-        fit = KMeansFit(len(s["centres"]), point_cols, s["centres"], s["it"])
-        fit.stats = s["stats"] if s["done"] else final_stats(df, fit)
-        fits[r] = fit
-    return fits

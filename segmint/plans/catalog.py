@@ -198,7 +198,7 @@ def run_segmentation(spark, folder, mode: str, name: str, k: int = km.DEFAULT_K,
                      job_id: str | None = None) -> DataFrame:
     """Full job: segment, write scored CSV, profile and chart documents, run record.
 
-    Returns the scored rows read back from the written CSV folder.
+    Returns the scored rows; the written files are outputs only.
     """
     raw = _customers(spark, folder)
     rows_in = raw.count()
@@ -215,7 +215,7 @@ def run_segmentation(spark, folder, mode: str, name: str, k: int = km.DEFAULT_K,
     rec = docs.run_record(job_id or name, k, rows_in, seg.fit.non_empty, sil, spark)
     sinks.write_table(rec, f"{base}/run_record", "json")
     seg.release()
-    return sinks.read_scored_csv(spark, f"{base}/scored_customers")
+    return scored.select(*sinks.export_columns(scored))
 
 
 # ---- reports over the deterministic segmentation -----------------------------

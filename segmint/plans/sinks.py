@@ -14,6 +14,12 @@ from segmint import MEASURES
 
 SCORED_SCHEMA = "customerid string, age double, spend double, recency double, frequency double, cluster int"
 
+# Keeps padded ids, quotes and line breaks, and tells an empty text from a missing one.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": r"\N", "emptyValue": '""', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def export_columns(scored: DataFrame) -> list[str]:
     """customerid, else id, else no id; then the measures and cluster if present."""
@@ -25,11 +31,11 @@ def write_scored_csv(scored: DataFrame, path: str, single_file: bool = False) ->
     out = scored.select(*export_columns(scored))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_scored_csv(spark, path: str, schema: str = SCORED_SCHEMA) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}).schema(schema).csv(path)
 
 
 def write_document(doc: DataFrame, path: str) -> None:
