@@ -4,9 +4,9 @@ Statistics (medians, moments, quartiles) are computed in one aggregation
 each and come back to the driver as a handful of numbers, which then enter
 later plans as literals; the rows themselves never leave the executors.
 
-Exact medians and quartiles use Spark's ``percentile``, which keeps a
-value->count map per group. For very large, high-cardinality columns the
-``approx`` variants use ``percentile_approx`` with a stated rank error.
+Exact medians and quartiles come from rank selection over a few passes (see
+``quantiles``). The ``approx`` variants take one pass of
+``percentile_approx`` with a stated rank error.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from segmint import MEASURES
 from segmint.functions.columns import is_missing
+from segmint.operators.quantiles import exact_quantiles
 
 # Rank accuracy of approximate quantiles: rank error <= n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
@@ -41,11 +42,6 @@ def _is_integral(dtype) -> bool:
         dtype.typeName() in ("integer", "long", "short", "byte")
 
 
-def median_exprs(columns=MEASURES) -> list[Column]:
-    """Exact medians; NaN counts as larger than every number."""
-    return [F.median(F.col(c).cast("double")).alias(f"{c}_median") for c in columns]
-
-
 def approx_median_exprs(columns=MEASURES, accuracy: int = APPROX_ACCURACY) -> list[Column]:
     """Approximate medians with rank error <= n/accuracy.
 
@@ -60,89 +56,14 @@ def approx_median_exprs(columns=MEASURES, accuracy: int = APPROX_ACCURACY) -> li
     return out
 
 
-# Above this many values, exact quantiles avoid Spark's percentile (whose
-# value->count map for a global aggregate is merged in one task).
-IN_TASK_VALUES = 20_000_000
-# At most this many values are fetched to pick an exact rank.
-FETCH_VALUES = 100_000
-
-
-def _value_at_rank(x: DataFrame, r: int, n: int, accuracy: int, fetch: int) -> float:
-    """The r-th smallest (0-based) of the n values in column ``x`` of ``x``.
-
-    Brackets the rank with approximate quantiles, counts what lies below
-    the bracket, and repeats inside the bracket until at most ``fetch``
-    values remain. If a round cannot narrow the bracket, the bracket's
-    distinct values are ranked by their counts instead.
-    """
-    while n > fetch:
-        width = 2.0 * n / accuracy + 1
-        for _ in range(8):
-            pl, ph = max(0.0, (r - width) / n), min(1.0, (r + width + 1) / n)
-            lo, hi = x.agg(F.percentile_approx("x", [pl, ph], accuracy)).first()[0]
-            cnt = x.agg(F.count(F.when(F.col("x") < lo, 1)).alias("b"),
-                        F.count(F.when(F.col("x").between(lo, hi), 1)).alias("i")).first()
-            if cnt["b"] <= r < cnt["b"] + cnt["i"]:
-                break
-            width *= 4
-        else:
-            lo, hi, cnt = None, None, {"b": 0, "i": n}
-        if lo is not None and lo == hi:
-            return lo
-        if cnt["i"] >= n:
-            return _rank_by_counts(x, r)
-        x = x.where(F.col("x").between(lo, hi))
-        r, n = r - cnt["b"], cnt["i"]
-    values = sorted(v for (v,) in x.collect())
-    return values[r]
-
-
-def _rank_by_counts(x: DataFrame, r: int) -> float:
-    """Walk the sorted distinct values with their counts (one small row per value)."""
-    seen = 0
-    for row in x.groupBy("x").count().orderBy("x").toLocalIterator():
-        seen += row["count"]
-        if seen > r:
-            return row["x"]
-    raise ValueError("rank beyond the values")
-
-
-def exact_quantiles(df: DataFrame, column: str, probs, accuracy: int = APPROX_ACCURACY,
-                    in_task: int = IN_TASK_VALUES, fetch: int = FETCH_VALUES) -> list:
-    """Exact quantiles with linear interpolation at position p*(n-1), NaN above all numbers.
-
-    Small columns use Spark's ``percentile``; large ones select the needed
-    ranks with a few passes (see ``_value_at_rank``) so no task holds the
-    whole column.
-    """
-    x = df.select(F.nanvl(F.col(column).cast("double"), F.lit(INF)).alias("x")).where(F.col("x").isNotNull())
-    n = x.count()
-    if n == 0:
-        return [None for _ in probs]
-    if n <= in_task:
-        row = df.agg(F.percentile(F.col(column).cast("double"), F.array(*[F.lit(p) for p in probs]))).first()[0]
-        return list(row)
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lower, higher = math.floor(pos), math.ceil(pos)
-        a = _value_at_rank(x, lower, n, accuracy, fetch)
-        b = a if higher == lower else _value_at_rank(x, higher, n, accuracy, fetch)
-        v = a if a == b else (higher - pos) * a + (pos - lower) * b
-        out.append(float("nan") if v == INF or math.isnan(v) else v)
-    return out
-
-
-def measure_medians(df: DataFrame, approx: bool = False, accuracy: int = APPROX_ACCURACY,
-                    in_task: int = IN_TASK_VALUES) -> DataFrame:
+def measure_medians(df: DataFrame, approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row with the median of each measure, as double."""
     df = numeric_measures(df)
     if approx:
         return df.agg(*approx_median_exprs(accuracy=accuracy))
-    if df.count() <= in_task:
-        return df.agg(*median_exprs())
-    values = [exact_quantiles(df, c, [0.5], accuracy, in_task)[0] for c in MEASURES]
-    return df.sparkSession.createDataFrame([tuple(values)], ", ".join(f"{c}_median double" for c in MEASURES))
+    medians = exact_quantiles(df, MEASURES, [0.5])
+    return df.sparkSession.createDataFrame(
+        [tuple(medians[c][0] for c in MEASURES)], ", ".join(f"{c}_median double" for c in MEASURES))
 
 
 @dataclass(frozen=True)
@@ -244,8 +165,7 @@ def outliers_sigma(df: DataFrame, column: str = "spend", sigmas: float = 3.0) ->
 def quartiles(df: DataFrame, column: str = "spend", approx: bool = False,
               accuracy: int = APPROX_ACCURACY) -> tuple:
     if not approx:
-        q1, q3 = exact_quantiles(df, column, [0.25, 0.75], accuracy)
-        return (q1, q3)
+        return tuple(exact_quantiles(df, [column], [0.25, 0.75])[column])
     row = df.agg(F.percentile_approx(F.col(column), [0.25, 0.75], accuracy).alias("q")).first()
     return (None, None) if row["q"] is None else tuple(row["q"])
 

@@ -164,7 +164,11 @@ def segment_mix(scored: DataFrame, column: str) -> DataFrame:
 
 
 def scatter_sample(scored: DataFrame, n: int = SCATTER_POINTS, hashed: bool = False) -> DataFrame:
-    """At most n points (age, spend, recency, cluster) in a fixed order.
+    return scatter_points(scored, n, hashed).drop("frequency")
+
+
+def scatter_points(scored: DataFrame, n: int = SCATTER_POINTS, hashed: bool = False) -> DataFrame:
+    """At most n points (age, spend, recency, cluster) in a fixed order, with the frequency that ends that order.
 
     ``hashed`` orders by a 64-bit hash of the id first, which spreads the
     sample over the whole id range. Planned as a per-task top-n.
@@ -174,7 +178,7 @@ def scatter_sample(scored: DataFrame, n: int = SCATTER_POINTS, hashed: bool = Fa
         order = [F.xxhash64(F.col("customerid")).asc(), *order]
     return (scored.orderBy(*order).limit(n)
             .select("customerid", F.col("age").alias("x"), F.col("spend").alias("y"),
-                    F.col("recency").alias("z"), F.col("cluster").cast("int").alias("segment")))
+                    F.col("recency").alias("z"), F.col("cluster").cast("int").alias("segment"), "frequency"))
 
 
 def segment_points(scored: DataFrame, cluster: int = 0) -> DataFrame:

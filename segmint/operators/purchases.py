@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmint.functions.columns import canonical_category, is_known_category, strip_ws
-from segmint.functions.joins import bounded_broadcast
 
 REFERENCE_DATE = dt.date(2026, 1, 1)
 GUEST_CODE = "GUEST-MARKETPLACE"
@@ -106,23 +105,28 @@ def age_on(birth: str | Column, on) -> Column:
     return (F.year(ref) - F.year(b) - F.when(before, 1).otherwise(0)).cast("int")
 
 
-def territory_regions(shoppers: DataFrame, territories: DataFrame) -> DataFrame:
-    """shopper_id -> region through the trimmed, upper-cased territory code."""
-    t = territories.select(F.col("territory_code").alias("code"), "region")
-    code = F.upper(strip_ws("territory_code"))
-    return (shoppers.select("shopper_id", code.alias("code"))
-            .join(bounded_broadcast(t), "code", "left").select("shopper_id", "region"))
-
-
 def segment_inputs(shoppers: DataFrame, purchases: DataFrame, territories: DataFrame,
                    reference_date=REFERENCE_DATE) -> DataFrame:
-    """age, spend, recency, frequency, favourite category and region per shopper."""
-    rfm = rfm_from_purchases(shoppers, purchases, reference_date)
-    top = shopper_top_category(purchases).select("shopper_id", "category")
-    reg = territory_regions(shoppers, territories)
-    base = shoppers.select("shopper_id", age_on("birth_date", reference_date).alias("age"))
-    return (base.join(rfm, "shopper_id", "left").join(top, "shopper_id", "left").join(reg, "shopper_id", "left")
-            .select("shopper_id", "age", "spend", "recency", "frequency", "category", "region"))
+    """age, spend, recency, frequency, favourite category and region per shopper.
+
+    The purchases are read and deduplicated once: totals per shopper and
+    category give both the measures and the favourite category. The region
+    comes from the trimmed, upper-cased territory code.
+    """
+    distinct = distinct_shopper_purchases(purchases, ("purchased_at", "amount", "category"))
+    per_category = distinct.groupBy("shopper_id", canonical_category("category").alias("category")).agg(
+        F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"), F.max("purchased_at").alias("last"))
+    favourite = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("n")).alias("fewer"), "category")))
+    measures = per_category.groupBy("shopper_id").agg(
+        F.sum("s").alias("spend"), F.sum("n").alias("frequency"),
+        F.datediff(_lit_date(reference_date), F.to_date(F.max("last"))).alias("recency"),
+        favourite["category"].alias("category"))
+    regions = territories.select(F.col("territory_code").alias("code"), "region")
+    base = shoppers.select("shopper_id", age_on("birth_date", reference_date).alias("age"),
+                           F.upper(strip_ws("territory_code")).alias("code"))
+    return (base.join(regions, "code", "left").join(measures, "shopper_id", "left")
+            .select("shopper_id", "age", "spend", "recency",
+                    F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), "category", "region"))
 
 
 def monthly_rfm_snapshots(purchases: DataFrame, first_month=dt.date(2024, 1, 1),
@@ -160,7 +164,7 @@ def guest_account_share(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Purchases and spend of the guest account, of no account, and of the rest."""
     guest = shoppers.where(F.col("shopper_code") == GUEST_CODE).select("shopper_id", F.lit(True).alias("_guest"))
     d = dedupe_purchases(purchases.select("purchase_id", "shopper_id", "loaded_at", "amount"))
-    d = d.join(bounded_broadcast(guest), "shopper_id", "left")
+    d = d.join(F.broadcast(guest), "shopper_id", "left")  # codes are unique: one row
     grp = (F.when(F.col("shopper_id").isNull(), F.lit("no_account"))
            .when(F.col("_guest"), F.lit("guest"))
            .otherwise(F.lit("registered")))
@@ -187,7 +191,7 @@ def purchase_checks(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     seen = d.where(F.col("shopper_id").isNotNull()).groupBy("shopper_id").agg(F.count(F.lit(1)).alias("_n"))
     unknown = (seen.join(shoppers.select("shopper_id"), "shopper_id", "left_anti")
                .select("shopper_id", F.lit(True).alias("_unknown")))
-    d = d.join(bounded_broadcast(unknown), "shopper_id", "left")
+    d = d.join(unknown, "shopper_id", "left")
     flags = {
         "null_shopper": F.col("shopper_id").isNull(),
         "unknown_shopper": F.coalesce(F.col("_unknown"), F.lit(False)),
@@ -218,20 +222,39 @@ def purchase_quarantine(checked: DataFrame) -> DataFrame:
     return checked.select(*PURCHASE_COLUMNS, F.explode(failed).alias("check"))
 
 
-def approx_distinct_shoppers_monthly(purchases: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Distinct shoppers per (month, channel) from a HyperLogLog++ sketch.
+def approx_distinct_shoppers_monthly(purchases: DataFrame) -> DataFrame:
+    """Distinct shoppers per (month, channel) from one pass of theta sketches.
+
+    A sketch keeps 4,096 hashes: counts up to that are exact, larger ones
+    have a relative standard error of 1.6%.
+    """
+    month = F.trunc("purchased_at", "month").cast("date").alias("month")
+    sketch = F.theta_sketch_agg("shopper_id", 12)
+    return (purchases.where(F.col("shopper_id").isNotNull()).groupBy(month, "channel")
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("shoppers")))
+
+
+def at_risk_shoppers(purchases: DataFrame, reference_date=REFERENCE_DATE) -> DataFrame:
+    """Shoppers that have been silent for longer than ever between two purchase days.
 
-    Groups whose estimate is small are recounted exactly, restricted to
-    those groups, so small counts come out exact.
+    Purchases are reduced to distinct days first, so a shopper's window holds
+    at most one row a day. ``at_risk`` is null with a single purchase day.
     """
-    p = purchases.where(F.col("shopper_id").isNotNull()).select(
-        F.trunc("purchased_at", "month").cast("date").alias("month"), "channel", "shopper_id")
-    est = p.groupBy("month", "channel").agg(F.approx_count_distinct("shopper_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("month", "channel")
-    exact = (p.join(small, ["month", "channel"], "left_semi")
-             .groupBy("month", "channel").agg(F.count_distinct("shopper_id").alias("exact")))
-    return (est.join(exact, ["month", "channel"], "left")
-            .select("month", "channel", F.coalesce("exact", "est").cast("bigint").alias("shoppers")))
+    days = purchases.where(F.col("shopper_id").isNotNull()).select(
+        "shopper_id", F.to_date("purchased_at").alias("day")).distinct()
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("shopper_id").orderBy("day")))
+    return days.withColumn("gap", gap).groupBy("shopper_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"), F.max("day").alias("last_purchase_on"), F.max("gap").alias("longest_gap"),
+    ).withColumn("silence", F.datediff(_lit_date(reference_date), "last_purchase_on")).withColumn(
+        "at_risk", F.col("silence") > F.col("longest_gap"))
+
+
+AT_RISK_SHOPPERS_SQL = """
+WITH days AS (SELECT DISTINCT shopper_id, purchased_at::DATE AS day FROM purchases WHERE shopper_id IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY shopper_id ORDER BY day) AS gap FROM days)
+SELECT shopper_id, count(*)::BIGINT AS purchase_days, max(day) AS last_purchase_on, max(gap)::INT AS longest_gap,
+       (DATE '2026-01-01' - max(day))::INT AS silence, DATE '2026-01-01' - max(day) > max(gap) AS at_risk
+FROM gaps GROUP BY shopper_id"""
 
 
 def spend_by_channel(purchases: DataFrame, clusters: DataFrame) -> DataFrame:

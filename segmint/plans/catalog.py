@@ -209,7 +209,7 @@ def run_segmentation(spark, folder, mode: str, name: str, k: int = km.DEFAULT_K,
     sinks.write_scored_csv(scored, f"{base}/scored_customers")
     profile = pf.segment_profile(scored)
     sinks.write_document(docs.profile_document(profile, sil), f"{base}/segment_profiles")
-    chart = docs.chart_document(pf.cluster_counts(scored), pf.scatter_sample(scored),
+    chart = docs.chart_document(pf.cluster_counts(scored), pf.scatter_points(scored),
                                 pf.spend_by_age_band(scored), pf.radar_means(scored))
     sinks.write_document(chart, f"{base}/chart_data")
     rec = docs.run_record(job_id or name, k, rows_in, seg.fit.non_empty, sil, spark)
@@ -319,7 +319,7 @@ def profile_document(spark, folder):
 def chart_document(spark, folder):
     seg = _reproducible(spark, folder)
     s = seg.scored
-    doc = docs.chart_document(pf.cluster_counts(s), pf.scatter_sample(s), pf.spend_by_age_band(s), pf.radar_means(s))
+    doc = docs.chart_document(pf.cluster_counts(s), pf.scatter_points(s), pf.spend_by_age_band(s), pf.radar_means(s))
     sinks.write_document(doc, output_path(spark, "chart_document"))
     return doc
 
@@ -457,6 +457,30 @@ def segment_migration(spark, folder):
     return migration(res, _shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
 
 
+def at_risk_shoppers(spark, folder):
+    return pu.at_risk_shoppers(_purchases(spark, folder))
+
+
+def customer_lifetime_value_bands(spark, folder):
+    from segmint.plans.shopper_segments import lifetime_value_bands, value_summary
+
+    scored = shopper_segmentation(spark, folder).scored_shoppers
+    banded = lifetime_value_bands(scored, _shoppers(spark, folder), _purchases(spark, folder))
+    base = output_path(spark, "lifetime_value")
+    sinks.write_table(banded, f"{base}/shoppers")
+    sinks.write_table(value_summary(banded), f"{base}/segments")
+    return banded
+
+
+def category_recommendations(spark, folder):
+    from segmint.plans import shopper_segments
+
+    scored = shopper_segmentation(spark, folder).scored_shoppers
+    path = output_path(spark, "category_recommendations")
+    sinks.write_table(shopper_segments.category_recommendations(scored, _purchases(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 # ---- uploaded CSV files ------------------------------------------------------
 
 def _parsed(spark, folder):

@@ -47,7 +47,7 @@ def chart_document(counts: DataFrame, scatter: DataFrame, bands: DataFrame, rada
     c = counts.agg(_ordered(F.col("cluster"), F.struct("label", "customers")).alias("cc")).select(
         F.struct(F.transform("cc", lambda x: x["label"]).alias("labels"),
                  F.transform("cc", lambda x: x["customers"]).alias("data")).alias("clusterCounts"))
-    s = scatter.agg(_ordered(F.struct("customerid", "x", "y", "z", "segment"),
+    s = scatter.agg(_ordered(F.struct("customerid", "x", "y", "z", "frequency", "segment"),
                              F.struct("x", "y", "z", "segment")).alias("scatterPlot"))
     line = bands.agg(_ordered(F.col("band_start"),
                               F.struct(F.col("label").alias("ageGroup"),

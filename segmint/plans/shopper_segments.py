@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint import MEASURES
-from segmint.functions.columns import segment_name
+from segmint.functions.columns import canonical_category, is_known_category, segment_name
 from segmint.operators import purchases as pu
 from segmint.operators.clean import clean_with, fit_fill_values
+from segmint.operators.quantiles import values_at_ranks
 from segmint.plans.segmentation import Segmentation, score_with, segment_clean
+from segmint.session import stored
 
 ORDER = ("shopper_id", *MEASURES)
 EARLIER_DATE = dt.date(2025, 1, 1)
@@ -37,19 +39,77 @@ def shopper_inputs(shoppers, purchases, territories, reference_date=pu.REFERENCE
 
 def segment_shoppers(shoppers: DataFrame, purchases: DataFrame, territories: DataFrame,
                      k: int = 4, reference_date=pu.REFERENCE_DATE) -> ShopperSegmentation:
-    inputs = shopper_inputs(shoppers, purchases, territories, reference_date)
+    # One row per shopper, written once: fitting reads it many times.
+    inputs = stored(shopper_inputs(shoppers, purchases, territories, reference_date), "shopper-inputs")
     fv = fit_fill_values(inputs)
     clean = clean_with(inputs, fv)
     seg = segment_clean(clean, fv, k=k, order=ORDER)
     scored = seg.scored
-    names = (scored.groupBy("cluster")
-             .agg(segment_name(F.avg("age"), F.avg("spend"), F.avg("frequency")).alias("segment_name")))
-    out = scored.join(names, "cluster").select(
-        "shopper_id", *MEASURES, "category", "region", F.col("cluster").cast("int").alias("cluster"),
-        "segment_name")
+    names = scored.groupBy("cluster").agg(segment_name(F.avg("age"), F.avg("spend"), F.avg("frequency"))).collect()
+    name = F.lit(None).cast("string")
+    for cluster, text in names:  # at most k
+        name = F.when(F.col("cluster") == cluster, F.lit(text)).otherwise(name)
+    out = scored.select("shopper_id", *MEASURES, "category", "region", F.col("cluster").cast("int").alias("cluster"),
+                        name.alias("segment_name"))
     return ShopperSegmentation(seg, out)
 
 
+def lifetime_value_bands(scored: DataFrame, shoppers: DataFrame, purchases: DataFrame,
+                         last_month=dt.date(2025, 12, 1)) -> DataFrame:
+    """Spend per month of tenure of segmented shoppers, in four bands of about equal size.
+
+    Tenure runs from the month of sign-up, or of the first purchase if that
+    is earlier, through ``last_month``. A shopper's band is 1 plus the
+    quarters of all shoppers that have a strictly smaller value; equal
+    values share a band.
+    """
+    bought = pu.distinct_shopper_purchases(purchases).groupBy("shopper_id").agg(
+        F.sum("amount").alias("spend"), F.min("purchased_at").alias("first"))
+    start = F.trunc(F.least("signup_at", "first"), "month")
+    tenure = F.greatest(F.months_between(F.lit(last_month), start).cast("int") + 1, F.lit(1))
+    values = stored(
+        scored.select("shopper_id", "cluster", "segment_name").join(shoppers.select("shopper_id", "signup_at"), "shopper_id")
+        .join(bought, "shopper_id")
+        .select("shopper_id", "cluster", "segment_name", F.round(F.coalesce("spend", F.lit(0.0)), 2).alias("spend"),
+                tenure.alias("tenure_months"))
+        .withColumn("monthly_value", F.col("spend") / F.col("tenure_months")), "shopper-values")
+    n = values.count()
+    # A value has at least m smaller ones if it exceeds the m-th smallest.
+    ranks = sorted({("monthly_value", -(-quarter * n // 4) - 1) for quarter in (1, 2, 3)}) if n else []
+    limits = values_at_ranks(values, ranks, {"monthly_value": n})
+    band = F.lit(1)
+    for quarter in (1, 2, 3) if n else ():
+        limit = limits["monthly_value", -(-quarter * n // 4) - 1]
+        band = band + (F.col("monthly_value") > limit).cast("int")
+    return values.withColumn("value_band", band)
+
+
+def value_summary(banded: DataFrame) -> DataFrame:
+    """Shoppers and mean monthly value per segment and band."""
+    return banded.groupBy("segment_name", "value_band").agg(
+        F.count(F.lit(1)).alias("shoppers"), F.avg("monthly_value").alias("mean_monthly_value"))
+
+
+def category_recommendations(scored: DataFrame, purchases: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` known categories per shopper that the own segment buys most and the shopper never bought.
+
+    Every shopper carries the set of bought categories (at most eight), and
+    every cluster its ranked categories, so no purchases meet on a cluster.
+    """
+    known = pu.distinct_shopper_purchases(purchases, ("category",)).where(is_known_category("category"))
+    bought = known.groupBy("shopper_id").agg(F.collect_set(canonical_category("category")).alias("bought"))
+    shoppers = scored.select("shopper_id", "cluster").join(bought, "shopper_id", "left")
+    buyers = shoppers.select("cluster", F.explode("bought").alias("category")).groupBy("cluster", "category").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    ranked = buyers.groupBy("cluster").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("buyers")).alias("fewer"), "category"))).alias("ranked"))
+    new = F.filter("ranked", lambda x: F.coalesce(~F.array_contains("bought", x["category"]), F.lit(True)))
+    return (shoppers.join(F.broadcast(ranked), "cluster")  # one row per cluster
+            .select("shopper_id", "cluster", F.posexplode(F.slice(new, 1, n)).alias("at", "r"))
+            .select("shopper_id", (F.col("at") + 1).alias("rank"), "cluster", "r.category",
+                    (-F.col("r.fewer")).alias("buyers")))
+
+
 def migration(later: ShopperSegmentation, shoppers: DataFrame, purchases: DataFrame, territories: DataFrame,
               earlier_date=EARLIER_DATE) -> DataFrame:
     """Transition counts (from_cluster, to_cluster) between two snapshots.
@@ -99,7 +159,25 @@ RFM_SEGMENTATION_JOB_SQL = _shopper_segmentation_sql("""
 SELECT shopper_id, age, spend, recency, frequency, category, region, cluster, segment_name
 FROM assigned JOIN names USING (cluster)""")
 
-SPEND_BY_CHANNEL_SEGMENT_SQL = _shopper_segmentation_sql("""
+LIFETIME_VALUE_BANDS_SQL = _shopper_segmentation_sql(""",
+bought AS (SELECT shopper_id, sum(amount) AS total, min(purchased_at) AS first FROM sp GROUP BY shopper_id),
+vals AS (
+  SELECT a.shopper_id, a.cluster, n.segment_name, round(coalesce(b.total, 0), 2) AS spend,
+         greatest(datediff('month', least(s.signup_at, b.first), TIMESTAMP '2025-12-01') + 1, 1)::INT AS tenure_months
+  FROM assigned a JOIN names n USING (cluster) JOIN bought b USING (shopper_id) JOIN shoppers s USING (shopper_id)),
+monthly AS (SELECT *, spend / tenure_months AS monthly_value FROM vals)
+SELECT *, (1 + 4 * (rank() OVER (ORDER BY monthly_value) - 1) // count(*) OVER ())::INT AS value_band FROM monthly""")
+
+CATEGORY_RECOMMENDATIONS_SQL = _shopper_segmentation_sql(f""",
+had AS (SELECT DISTINCT a.cluster, c.shopper_id, c.category FROM cats c JOIN assigned a USING (shopper_id)
+        WHERE lower(c.category) IN {pu.KNOWN_CATEGORIES_SQL}),
+popular AS (SELECT cluster, category, count(*)::BIGINT AS buyers FROM had GROUP BY ALL),
+missing AS (SELECT a.shopper_id, p.* FROM assigned a JOIN popular p USING (cluster)
+            ANTI JOIN had h ON h.shopper_id = a.shopper_id AND h.category = p.category),
+placed AS (SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY buyers DESC, category)::INT AS rank FROM missing)
+SELECT shopper_id, rank, cluster, category, buyers FROM placed WHERE rank <= 3""")
+
+SPEND_BY_CHANNEL_SEGMENT_SQL =_shopper_segmentation_sql("""
 SELECT a.cluster, sp.channel, count(*)::BIGINT AS purchases, sum(sp.amount) AS spend
 FROM sp JOIN assigned a USING (shopper_id) GROUP BY a.cluster, sp.channel""")
 

@@ -171,20 +171,34 @@ def test_age_bands_edges(spark):
     assert opened == {"20-30": 1, "70+": 2}
 
 
-def test_exact_quantiles_by_rank_selection_equal_percentile(spark, folder):
+def test_exact_quantiles_equal_percentile(spark, folder, monkeypatch):
     from pyspark.sql import functions as F
 
+    from segmint.operators import quantiles
     from segmint.sources.tables import read_table
 
+    monkeypatch.setattr(quantiles, "ACCURACY", 20)  # coarse sketches, so that several rounds are needed
     df = read_table(spark, folder, "customer_measures")
-    for c in ("age", "spend", "recency"):
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        want = df.agg(F.percentile(F.col(c).cast("double"), probs)).first()[0]
-        got = cl.exact_quantiles(df, c, [0.25, 0.5, 0.75], accuracy=100, in_task=0, fetch=50)
-        for g, w in zip(got, want):
+    columns = ["age", "spend", "recency"]
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = quantiles.exact_quantiles(df, columns, probs)
+    for c in columns:
+        want = df.agg(F.percentile(F.col(c).cast("double"), F.array(*map(F.lit, probs)))).first()[0]
+        for g, w in zip(got[c], want):
             assert (math.isnan(g) and math.isnan(w)) or g == pytest.approx(w, rel=1e-12)
 
 
+def test_exact_quantiles_of_awkward_columns(spark):
+    from segmint.operators.quantiles import exact_quantiles
+
+    inf, nan = math.inf, math.nan
+    rows = [(1.0, -inf, nan, 5.0, None), (inf, -inf, nan, 5.0, None), (inf, 3.0, 1.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    got = exact_quantiles(df, df.columns, [0.5])
+    assert (got["a"], got["b"], got["d"], got["e"]) == ([inf], [-inf], [5.0], [None])
+    assert math.isnan(got["c"][0])
+
+
 def test_csv_upload_with_messy_headers(spark):
     import os
     import tempfile
