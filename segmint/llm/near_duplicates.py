@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from segmint.llm.batches import Block, blocks, mixed, with_columns
 from segmint.llm.components import components
-from segmint.llm.storage import possibly_in, stored
+from segmint.llm.storage import possibly_in
+from segmint.session import stored
 
 SHINGLE_WORDS = 5
 RETAINED = 64

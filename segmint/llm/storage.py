@@ -1,27 +1,10 @@
-"""Working tables that cut lineage: written once, shared by all executors."""
+"""Narrow a table to the rows that a join may need, without a shuffle."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.session import fresh_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under ``spark.checkpoint.dir`` and return it read back.
-
-    A lost executor then rereads files instead of recomputing what led to
-    them. The folder is new for each call and is removed when the session's
-    JVM ends.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.parquet(path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def possibly_in(df: DataFrame, ids: DataFrame, column: str, bits: int = 1 << 25) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``ids``, without a shuffle; few others pass.
