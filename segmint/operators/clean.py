@@ -45,14 +45,16 @@ def _is_integral(dtype) -> bool:
 def approx_median_exprs(columns=MEASURES, accuracy: int = APPROX_ACCURACY) -> list[Column]:
     """Approximate medians with rank error <= n/accuracy.
 
-    NaN is mapped to +inf for the sketch (it sorts above every number either
-    way) and mapped back afterwards.
+    The sketch takes NaN as infinity, since both lie above every finite
+    number. If it answers infinity, the counts of both tell which is meant.
     """
     out = []
     for c in columns:
-        x = F.nanvl(F.col(c).cast("double"), F.lit(INF))
-        q = F.percentile_approx(x, 0.5, accuracy)
-        out.append(F.when(q == INF, F.lit(float("nan"))).otherwise(q).alias(f"{c}_median"))
+        x = F.col(c).cast("double")
+        q = F.percentile_approx(F.nanvl(x, F.lit(INF)), 0.5, accuracy)
+        nans = F.count_if(F.isnan(x))
+        is_nan = (F.count_if(x == INF) == 0) | (F.ceil(F.count(x) / 2) > F.count(x) - nans)
+        out.append(F.when((q == INF) & is_nan, F.lit(float("nan"))).otherwise(q).alias(f"{c}_median"))
     return out
 
 

@@ -3,9 +3,9 @@
 These are the entry points a scheduler calls. Each reads the tables it
 needs from ``folder`` (``<folder>/<table>.parquet``), runs the library's
 operators and returns the result lazily where it can. Jobs that write
-(scored customers, documents, run records) write under the session's
-shared work folder (``spark.checkpoint.dir``), at fixed paths so that a
-rerun overwrites.
+(scored customers, documents, run records) take the output folder as
+``out``; a rerun overwrites it. Without one, each call writes to a new
+folder under ``spark.checkpoint.dir`` that lasts as long as the session.
 """
 
 from __future__ import annotations
@@ -186,34 +186,40 @@ def k_selection_sweep(spark, folder, ks=range(2, 9)):
     return spark.createDataFrame(out, "k int, clusters int, cost double, silhouette double")
 
 
-def segmentation_job_reproducible(spark, folder):
-    return run_segmentation(spark, folder, mode="deterministic", name="segmentation_reproducible")
+def segmentation_job_reproducible(spark, folder, out: str | None = None, k: int = km.DEFAULT_K,
+                                  job_id: str = "segmentation_reproducible"):
+    return run_segmentation(_customers(spark, folder), output_path(spark, job_id, out), k=k, job_id=job_id)
 
 
-def segmentation_job(spark, folder):
-    return run_segmentation(spark, folder, mode="standard", name="segmentation")
+def segmentation_job(spark, folder, out: str | None = None, k: int = km.DEFAULT_K, job_id: str = "segmentation"):
+    return run_segmentation(_customers(spark, folder), output_path(spark, job_id, out), k=k, job_id=job_id,
+                            mode="standard")
 
 
-def run_segmentation(spark, folder, mode: str, name: str, k: int = km.DEFAULT_K,
-                     job_id: str | None = None) -> DataFrame:
-    """Full job: segment, write scored CSV, profile and chart documents, run record.
+def segment_customer_file(spark, path: str, out: str, k: int = km.DEFAULT_K, job_id: str = "segmentation"):
+    """Segment the customer CSV file at ``path`` and write every result into the folder ``out``."""
+    return run_segmentation(cu.read_customer_csv(spark, path), out.rstrip("/"), k=k, job_id=job_id)
+
+
+def run_segmentation(customers: DataFrame, out: str, k: int = km.DEFAULT_K, job_id: str = "segmentation",
+                     mode: str = "deterministic") -> DataFrame:
+    """Full job: segment, write scored CSV, profile and chart documents, run record into ``out``.
 
     Returns the scored rows; the written files are outputs only.
     """
-    raw = _customers(spark, folder)
-    rows_in = raw.count()
-    seg = segment(raw, k=k, mode=mode)
-    base = output_path(spark, name)
+    cu.validate_customer_columns(customers)
+    rows_in = customers.count()
+    seg = segment(customers, k=k, mode=mode)
     scored = seg.scored
     sil = seg.silhouette
-    sinks.write_scored_csv(scored, f"{base}/scored_customers")
+    sinks.write_scored_csv(scored, f"{out}/scored_customers")
     profile = pf.segment_profile(scored)
-    sinks.write_document(docs.profile_document(profile, sil), f"{base}/segment_profiles")
+    sinks.write_document(docs.profile_document(profile, sil), f"{out}/segment_profiles")
     chart = docs.chart_document(pf.cluster_counts(scored), pf.scatter_points(scored),
                                 pf.spend_by_age_band(scored), pf.radar_means(scored))
-    sinks.write_document(chart, f"{base}/chart_data")
-    rec = docs.run_record(job_id or name, k, rows_in, seg.fit.non_empty, sil, spark)
-    sinks.write_table(rec, f"{base}/run_record", "json")
+    sinks.write_document(chart, f"{out}/chart_data")
+    rec = docs.run_record(job_id, k, rows_in, seg.fit.non_empty, sil, customers.sparkSession)
+    sinks.write_table(rec, f"{out}/run_record", "json")
     seg.release()
     return scored.select(*sinks.export_columns(scored))
 
@@ -292,41 +298,41 @@ def spend_quantiles_approx(spark, folder):
     return pf.spend_quantiles(_scored(spark, folder))
 
 
-def run_record(spark, folder, job_id: str = "segmentation"):
+def run_record(spark, folder, job_id: str = "segmentation", out: str | None = None):
     raw = _customers(spark, folder)
     rows_in = raw.count()
     seg = segment(raw)
     rec = docs.run_record(job_id, km.DEFAULT_K, rows_in, seg.fit.non_empty, seg.silhouette, spark)
-    sinks.write_table(rec, output_path(spark, "run_record", job_id), "json")
+    sinks.write_table(rec, output_path(spark, "run_record", out), "json")
     return rec
 
 
-def segmented_customers_export(spark, folder):
+def segmented_customers_export(spark, folder, out: str | None = None):
     seg = _reproducible(spark, folder)
-    path = output_path(spark, "segmented_customers")
+    path = output_path(spark, "segmented_customers", out)
     sinks.write_scored_csv(seg.scored, path)
     return sinks.read_scored_csv(spark, path)
 
 
-def profile_document(spark, folder):
+def profile_document(spark, folder, out: str | None = None):
     seg = _reproducible(spark, folder)
     doc = docs.profile_document(pf.segment_profile(seg.scored), seg.silhouette)
-    path = output_path(spark, "profile_document")
+    path = output_path(spark, "profile_document", out)
     sinks.write_document(doc, path)
     return doc
 
 
-def chart_document(spark, folder):
+def chart_document(spark, folder, out: str | None = None):
     seg = _reproducible(spark, folder)
     s = seg.scored
     doc = docs.chart_document(pf.cluster_counts(s), pf.scatter_points(s), pf.spend_by_age_band(s), pf.radar_means(s))
-    sinks.write_document(doc, output_path(spark, "chart_document"))
+    sinks.write_document(doc, output_path(spark, "chart_document", out))
     return doc
 
 
-def summary_export(spark, folder, fmt: str = "csv"):
+def summary_export(spark, folder, fmt: str = "csv", out: str | None = None):
     seg = _reproducible(spark, folder)
-    path = output_path(spark, "summary_export", fmt)
+    path = output_path(spark, "summary_export", out)
     docs.write_summary(pf.segment_profile(seg.scored), path, fmt)
     return docs.read_summary(spark, path, fmt)
 
@@ -339,6 +345,12 @@ def segment_by_region(spark, folder, k: int = km.DEFAULT_K):
     return out.select("customerid", F.col(G).alias("region"), F.col("cluster").cast("int").alias("cluster"))
 
 
+def segment_stability(spark, folder):
+    from segmint.plans import stability
+
+    return stability.segment_stability(_customers(spark, folder))
+
+
 def approx_segmentation_large(spark, folder):
     seg = segment(_customers(spark, folder), approx=True)
     return seg.scored.select(*SCORED_COLUMNS)
@@ -358,19 +370,18 @@ def _territories(spark, folder):
     return read_table(spark, folder, "territories")
 
 
-def dedupe_purchases(spark, folder):
-    out = pu.dedupe_purchases(_purchases(spark, folder))
-    path = output_path(spark, "purchases_deduplicated")
-    sinks.write_table(out, path)
+def dedupe_purchases(spark, folder, out: str | None = None):
+    path = output_path(spark, "purchases_deduplicated", out)
+    sinks.write_table(pu.dedupe_purchases(_purchases(spark, folder)), path)
     return spark.read.parquet(path)
 
 
-def purchase_validation(spark, folder):
+def purchase_validation(spark, folder, out: str | None = None):
     checked = pu.purchase_checks(_purchases(spark, folder), _shoppers(spark, folder))
-    path = output_path(spark, "purchase_checks")
-    sinks.write_table(checked, path)
-    checked = spark.read.parquet(path)
-    sinks.write_table(pu.purchase_quarantine(checked), output_path(spark, "purchase_quarantine"))
+    base = output_path(spark, "purchase_validation", out)
+    sinks.write_table(checked, f"{base}/checks")
+    checked = spark.read.parquet(f"{base}/checks")
+    sinks.write_table(pu.purchase_quarantine(checked), f"{base}/quarantine")
     return pu.purchase_validation(checked)
 
 
@@ -386,10 +397,10 @@ def rfm_from_purchases(spark, folder):
     return pu.rfm_from_purchases(_shoppers(spark, folder), _purchases(spark, folder))
 
 
-def segment_inputs_from_purchases(spark, folder):
-    out = pu.segment_inputs(_shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
-    path = output_path(spark, "segment_inputs")
-    sinks.write_table(out, path)
+def segment_inputs_from_purchases(spark, folder, out: str | None = None):
+    inputs = pu.segment_inputs(_shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
+    path = output_path(spark, "segment_inputs", out)
+    sinks.write_table(inputs, path)
     return spark.read.parquet(path)
 
 
@@ -405,22 +416,23 @@ def approx_distinct_shoppers_monthly(spark, folder):
     return pu.approx_distinct_shoppers_monthly(_purchases(spark, folder))
 
 
-def shopper_profile_merge(spark, folder):
+def shopper_profile_merge(spark, folder, out: str | None = None):
     changes = read_table(spark, folder, "profile_changes")
     merged = sh.apply_changes(_shoppers(spark, folder), changes)
-    path = output_path(spark, "shoppers_merged")
+    path = output_path(spark, "shoppers_merged", out)
     sinks.write_table(merged, path)
     return spark.read.parquet(path)
 
 
-def incremental_rfm_upsert(spark, folder, runs: int = 6):
-    """Merge the purchases in arrival-ordered runs (one repeated) and return the table."""
-    import uuid
+def incremental_rfm_upsert(spark, folder, runs: int = 6, out: str | None = None):
+    """Merge the purchases in arrival-ordered runs (one repeated) and return the table.
 
+    With the ``out`` of an earlier call, runs that it has merged are not merged again.
+    """
     from segmint.plans.incremental import IncrementalRfm, arrival_marks
 
     purchases = _purchases(spark, folder)
-    job = IncrementalRfm(spark, output_path(spark, "incremental_rfm", uuid.uuid4().hex))
+    job = IncrementalRfm(spark, output_path(spark, "incremental_rfm", out))
     marks = arrival_marks(purchases, runs)
     for i, mark in enumerate(marks):
         job.run(purchases, mark)
@@ -429,15 +441,15 @@ def incremental_rfm_upsert(spark, folder, runs: int = 6):
     return job.result()
 
 
-def rfm_segmentation_job(spark, folder):
-    return shopper_segmentation(spark, folder).scored_shoppers
+def rfm_segmentation_job(spark, folder, out: str | None = None):
+    return shopper_segmentation(spark, folder, out).scored_shoppers
 
 
-def shopper_segmentation(spark, folder):
+def shopper_segmentation(spark, folder, out: str | None = None):
     from segmint.plans.shopper_segments import segment_shoppers
 
     res = segment_shoppers(_shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
-    base = output_path(spark, "shopper_segmentation")
+    base = output_path(spark, "shopper_segmentation", out)
     sinks.write_table(res.scored_shoppers, f"{base}/scored_shoppers")
     sinks.write_document(docs.profile_document(pf.segment_profile(res.segmentation.scored),
                                                res.segmentation.silhouette), f"{base}/segment_profile")
@@ -457,26 +469,33 @@ def segment_migration(spark, folder):
     return migration(res, _shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
 
 
+def regional_spend_history(spark, folder):
+    from segmint.operators.regions import spend_by_home_region
+
+    return spend_by_home_region(_purchases(spark, folder), _shoppers(spark, folder),
+                                read_table(spark, folder, "profile_changes"), _territories(spark, folder))
+
+
 def at_risk_shoppers(spark, folder):
     return pu.at_risk_shoppers(_purchases(spark, folder))
 
 
-def customer_lifetime_value_bands(spark, folder):
+def customer_lifetime_value_bands(spark, folder, out: str | None = None):
     from segmint.plans.shopper_segments import lifetime_value_bands, value_summary
 
     scored = shopper_segmentation(spark, folder).scored_shoppers
     banded = lifetime_value_bands(scored, _shoppers(spark, folder), _purchases(spark, folder))
-    base = output_path(spark, "lifetime_value")
+    base = output_path(spark, "lifetime_value", out)
     sinks.write_table(banded, f"{base}/shoppers")
     sinks.write_table(value_summary(banded), f"{base}/segments")
     return banded
 
 
-def category_recommendations(spark, folder):
+def category_recommendations(spark, folder, out: str | None = None):
     from segmint.plans import shopper_segments
 
     scored = shopper_segmentation(spark, folder).scored_shoppers
-    path = output_path(spark, "category_recommendations")
+    path = output_path(spark, "category_recommendations", out)
     sinks.write_table(shopper_segments.category_recommendations(scored, _purchases(spark, folder)), path)
     return spark.read.parquet(path)
 
@@ -489,9 +508,9 @@ def _parsed(spark, folder):
     return ParsedUploads(read_table(spark, folder, "upload_lines"))
 
 
-def ingest_uploads(spark, folder):
+def ingest_uploads(spark, folder, out: str | None = None):
     p = _parsed(spark, folder).persist()
-    base = output_path(spark, "ingest")
+    base = output_path(spark, "ingest", out)
     sinks.write_table(p.quarantine(), f"{base}/quarantine")
     sinks.write_table(p.accepted(), f"{base}/customers")
     p.release()
@@ -506,15 +525,23 @@ def malformed_values_report(spark, folder):
     return _parsed(spark, folder).malformed_values()
 
 
+def upload_drift_report(spark, folder):
+    from segmint.operators.drift import upload_drift
+
+    parsed = _parsed(spark, folder)
+    valid = parsed.validation_report().where("valid").select("upload_id")
+    return upload_drift(valid, parsed.accepted(), _customers(spark, folder))
+
+
 def normalized_headers(spark, folder):
     return _parsed(spark, folder).normalized_headers()
 
 
-def upload_segmentation_job(spark, folder):
+def upload_segmentation_job(spark, folder, out: str | None = None):
     from segmint.plans.upload_segments import segment_uploads
 
     p = _parsed(spark, folder).persist()
-    base = output_path(spark, "upload_segmentation")
+    base = output_path(spark, "upload_segmentation", out)
     sinks.write_table(p.quarantine(), f"{base}/quarantine")
     scored, runs = segment_uploads(p)
     (scored.select("upload_id", "line_no", "customerid", *MEASURES, F.col("cluster").cast("int"))
@@ -526,16 +553,15 @@ def upload_segmentation_job(spark, folder):
         "clusters int, silhouette double").json(f"{base}/run_records")
 
 
-def assign_to_saved_centers(spark, folder):
+def assign_to_saved_centers(spark, folder, out: str | None = None):
     from segmint.plans.upload_segments import SavedSegmentation
 
     seg = _reproducible(spark, folder)
-    path = output_path(spark, "saved_segmentation")
-    SavedSegmentation(seg.fills, seg.moments, seg.fit).save(spark, path)
+    base = output_path(spark, "scored_uploads", out)
+    SavedSegmentation(seg.fills, seg.moments, seg.fit).save(spark, f"{base}/segmentation")
     seg.release()
-    model = SavedSegmentation.load(spark, path)
+    model = SavedSegmentation.load(spark, f"{base}/segmentation")
     scored = model.score(_parsed(spark, folder).accepted())
-    out = scored.select("upload_id", "line_no", "customerid", F.col("cluster").cast("int"), "distance")
-    dest = output_path(spark, "scored_uploads")
-    sinks.write_table(out, dest)
-    return spark.read.parquet(dest)
+    rows = scored.select("upload_id", "line_no", "customerid", F.col("cluster").cast("int"), "distance")
+    sinks.write_table(rows, f"{base}/customers")
+    return spark.read.parquet(f"{base}/customers")

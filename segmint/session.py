@@ -24,9 +24,26 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A fixed path under the work root, so a rerun overwrites its outputs."""
-    return "/".join([work_root(spark), "segmint-output", *parts])
+def _until_exit(spark: SparkSession, path: str, create: bool = False) -> None:
+    """Remove ``path``, a folder made by this session, when the session's JVM ends."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if create:
+        files.mkdirs(jvm_path)
+    files.deleteOnExit(jvm_path)
+
+
+def output_path(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """Where a job writes: ``out`` if the caller names a folder, which a rerun overwrites.
+
+    Otherwise a new folder under the work root, so that no call touches the
+    results of another. It lasts as long as the session.
+    """
+    if out:
+        return out.rstrip("/")
+    path = f"{work_root(spark)}/segmint-output/{name}-{uuid.uuid4().hex}"
+    _until_exit(spark, path, create=True)
+    return path
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -44,6 +61,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    _until_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

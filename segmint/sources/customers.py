@@ -154,6 +154,32 @@ def read_customers(spark: SparkSession, path: str, fmt: str = "parquet", schema=
     return spark.read.format(fmt).load(path)
 
 
+def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read an uploaded customer CSV (header row, quotes doubled inside quotes) as it is written.
+
+    Columns keep their header names, also where two collide, and are text,
+    except measures whose every number is whole: they become whole numbers,
+    so their medians are filled like those of a typed table. An empty field
+    is null. Quoted line breaks need ``multi_line``, which reads each file in
+    one task; switch it off to split large files without such breaks.
+    """
+    reader = spark.read.options(
+        nullValue=r"\N", emptyValue="", escape='"', multiLine=str(multi_line).lower(),
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    header = reader.csv(path).first()
+    if header is None:
+        raise SegmentationInputError("the file has no header row")
+    places = [f"c{i}" for i in range(len(header))]
+    df = reader.option("header", True).schema(", ".join(f"{c} string" for c in places)).csv(path)
+    measures = {c: n for c, n in zip(places, header) if n is not None and normalized_name(n) in MEASURES}
+    if measures:
+        broken = df.agg(*[
+            F.max(F.col(c).try_cast("double").isNotNull() & ~F.col(c).rlike(r"^\s*[+-]?[0-9]{1,18}\s*$")).alias(c)
+            for c in measures]).first()
+        df = df.withColumns({c: F.col(c).try_cast("bigint") for c in measures if not broken[c]})
+    return df.toDF(*[n or c for c, n in zip(places, header)])
+
+
 # Reference SQL (DuckDB, tables as views named after them) for the queries above.
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS rows FROM customer_measures"
 

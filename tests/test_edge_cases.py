@@ -12,6 +12,7 @@ from segmint.plans.segmentation import segment
 from segmint.sources.customers import (SegmentationInputError, normalize_headers, required_columns,
                                        validate_customer_columns)
 
+INF, NAN = float("inf"), float("nan")
 SCHEMA = "customerid string, age int, spend double, recency int, frequency int, category string"
 
 
@@ -218,3 +219,10 @@ def test_csv_upload_with_messy_headers(spark):
     assert out["C3"]["age"] == 39.0          # median of 25, 33, 45, 61 (39.0) in the int column
     assert out["C5"]["spend"] == 1200.0      # malformed spend filled with the median of the rest
     assert {r["cluster"] for r in out.values()} <= {0, 1}
+
+
+@pytest.mark.parametrize("values, median", [([1.0, INF, INF], INF), ([1.0, NAN, NAN], NAN), ([1.0, INF, NAN], INF)])
+def test_approximate_median_tells_infinity_from_nan(spark, values, median):
+    df = spark.createDataFrame([(v, v, v, v) for v in values], "age double, spend double, recency double, frequency double")
+    got = cl.measure_medians(df, approx=True).first()["spend_median"]
+    assert got == median or math.isnan(got) and math.isnan(median)

@@ -29,12 +29,10 @@ def test_segment_by_region_matches_numpy(spark, folder):
     assert got_rows == sorted(want, key=repr)
 
 
-def test_assign_to_saved_centers_is_nearest(spark, folder):
+def test_assign_to_saved_centers_is_nearest(spark, folder, tmp_path):
     got = {(r["upload_id"], r["line_no"]): (r["cluster"], r["distance"])
-           for r in catalog.assign_to_saved_centers(spark, folder).collect()}
-    from segmint.session import output_path
-
-    model = SavedSegmentation.load(spark, output_path(spark, "saved_segmentation"))
+           for r in catalog.assign_to_saved_centers(spark, folder, str(tmp_path)).collect()}
+    model = SavedSegmentation.load(spark, f"{tmp_path}/segmentation")
     rows = catalog.ingest_uploads(spark, folder).collect()
     cents = np.array([c for _, c in model.fit.centres])
     assert len(got) == len(rows)
@@ -210,18 +208,16 @@ def test_documents_agree_with_tables(spark, folder):
     assert rec["silhouette"] == pytest.approx(sil, rel=1e-9)
 
 
-def test_full_job_writes_every_output_and_rerun_overwrites(spark, folder):
+def test_full_job_writes_every_output_and_rerun_overwrites(spark, folder, tmp_path):
     import glob
     import os
 
-    from segmint.session import output_path
-
-    first = catalog.segmentation_job_reproducible(spark, folder).count()
-    again = catalog.segmentation_job_reproducible(spark, folder)
-    base = output_path(spark, "segmentation_reproducible")
+    base = str(tmp_path)
+    first = catalog.segmentation_job_reproducible(spark, folder, base).count()
+    again = catalog.segmentation_job_reproducible(spark, folder, base)
     assert again.count() == first == read_table(spark, folder, "customer_measures").count()
     header = None
-    for part in sorted(glob.glob(os.path.join(base.replace("file:", ""), "scored_customers", "part-*.csv"))):
+    for part in sorted(glob.glob(os.path.join(base, "scored_customers", "part-*.csv"))):
         with open(part) as f:
             header = f.readline().strip()
         break
@@ -232,3 +228,46 @@ def test_full_job_writes_every_output_and_rerun_overwrites(spark, folder):
     assert len(chart) == 1 and len(chart[0]["scatterPlot"]) == 1000
     rec = spark.read.json(f"{base}/run_record").collect()
     assert len(rec) == 1 and rec[0]["status"] == "completed" and rec[0]["rows_processed"] == first
+
+
+def test_two_results_stay_readable(spark, folder):
+    first = catalog.dedupe_purchases(spark, folder)
+    second = catalog.dedupe_purchases(spark, folder)
+    assert first.count() == second.count() > 0
+
+
+def test_segment_stability_matches_numpy(spark, folder):
+    import hashlib
+    from itertools import permutations
+
+    scaled = catalog.scaled_features(spark, folder).select("s_age", "s_spend", "s_recency", "s_frequency").toPandas().to_numpy()
+    clean = catalog.clean_customers(spark, folder).toPandas()
+    order = clean[list(ORDER)].values.tolist()
+    base = ref.lloyd(scaled, ref.first_distinct(scaled, order, 4))[1]
+    half = np.array([int(hashlib.md5(c.encode()).hexdigest()[-1], 16) % 2 for c in clean["customerid"]])
+    got = {r["half"]: r for r in catalog.segment_stability(spark, folder).collect()}
+    assert set(got) == {0, 1}
+    for h in (0, 1):
+        own = scaled[half == h]
+        centres = ref.lloyd(own, ref.first_distinct(own, [o for o, m in zip(order, half == h) if m], 4))[0]
+        other = ((scaled[:, None] - centres[None]) ** 2).sum(-1).argmin(1)
+        same = max(int((np.array(p)[base] == other).sum()) for p in permutations(range(4)))
+        assert (got[h]["fitted_rows"], got[h]["rows"], got[h]["unchanged"]) == (len(own), len(scaled), same)
+
+
+def test_upload_drift_matches_plain_shares(spark, folder):
+    table = read_table(spark, folder, "customer_measures").toPandas()
+    rows = catalog.ingest_uploads(spark, folder).toPandas()
+    got = {(r["upload_id"], r["measure"]): r for r in catalog.upload_drift_report(spark, folder).collect()}
+    valid = [r["upload_id"] for r in catalog.upload_validation_report(spark, folder).where("valid").collect()]
+    assert set(got) == {(u, m) for u in valid for m in MEASURES}
+    for (upload, measure), r in got.items():
+        mine = np.sort(rows.loc[rows["upload_id"] == upload, measure].dropna().to_numpy(float))
+        theirs = np.sort(table[measure].dropna().to_numpy(float))
+        assert r["present"] == len(mine)
+        if not len(mine):
+            assert r["distance"] is None
+            continue
+        at = np.concatenate([mine, theirs])
+        gaps = np.searchsorted(mine, at, "right") / len(mine) - np.searchsorted(theirs, at, "right") / len(theirs)
+        assert r["distance"] == pytest.approx(np.abs(gaps).max(), abs=1e-12)

@@ -1,7 +1,10 @@
-"""The scored CSV comes back as it was written."""
+"""The scored CSV comes back as it was written; a customer file is segmented like its table."""
 
-from segmint.plans import sinks
+import pytest
+
+from segmint.plans import catalog, sinks
 from segmint.session import fresh_path
+from segmint.sources.customers import SegmentationInputError
 
 
 def test_scored_csv_round_trip(spark):
@@ -11,3 +14,28 @@ def test_scored_csv_round_trip(spark):
     sinks.write_scored_csv(spark.createDataFrame(rows, sinks.SCORED_SCHEMA), path)
     found = sinks.read_scored_csv(spark, path).orderBy("cluster").collect()
     assert [tuple(r) for r in found] == rows
+
+
+def test_customer_file(spark, tmp_path):
+    ids = [" C1 ", 'a "quoted", id', "two\nlines", "é", "C5", "C6"]
+    # Made-up customers: two ages are missing, one spend is no number. The median age 40.5 fills as 40.
+    lines = ["CustomerID, AGE ,Spend,Recency,Frequency"]
+    ages, spends = ["20", "40", "", "41", "60", ""], ["1.5", "n/a", "3", "4", "5", "60"]
+    for i, age, spend in zip(ids, ages, spends):
+        quoted = i.replace('"', '""')
+        lines.append(f'"{quoted}",{age},{spend},1,2')
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    first = catalog.segment_customer_file(spark, f"{tmp_path}/in.csv", f"{tmp_path}/one", k=2, job_id="one")
+    catalog.segment_customer_file(spark, f"{tmp_path}/in.csv", f"{tmp_path}/two", k=3, job_id="two")
+    found = {r["customerid"]: r for r in first.collect()}
+    assert set(found) == set(ids) and {r["cluster"] for r in found.values()} == {0, 1}
+    assert found["two\nlines"]["age"] == 40.0 and found['a "quoted", id']["spend"] == 4.0
+    for name, k in (("one", 2), ("two", 3)):
+        assert spark.read.json(f"{tmp_path}/{name}/run_record").first()["k"] == k
+        assert sinks.read_scored_csv(spark, f"{tmp_path}/{name}/scored_customers").count() == len(ids)
+
+
+def test_customer_file_with_colliding_headers(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Age,age,Spend,Recency\n1,1,1,1\n")
+    with pytest.raises(SegmentationInputError, match="missing required columns: frequency; duplicate columns: age"):
+        catalog.segment_customer_file(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
