@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.llm.batches import Block, blocks, with_columns
-from segmint.llm.samples import collected, hash_sample
+from segmint.llm.samples import collected, even_sample
 
 UNDETERMINED = "und"
 BUCKETS = 2048
@@ -92,18 +92,25 @@ def train(languages: list[str], features: np.ndarray, ridge: float = 1.0) -> Lan
     return LanguageModel(known, codes, solved[:-1].astype(np.float32), solved[-1], trust / max(trust.sum(), 1e-9))
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def fit(docs: DataFrame, sample: int = 2000) -> LanguageModel | None:
-    """Learn from at most ``sample`` rows of ``docs`` (doc_id, text, lang); None without any.
+    """Learn from about ``sample`` rows of ``docs`` (doc_id, text, lang); None without any.
 
-    The sample is the rows with the smallest hashes of doc_id.
+    The sample is drawn evenly from all languages, so that rare ones are
+    learned too. Texts without a letter take no part.
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = [row.tobytes() for block in blocks(batch.column("text")) for part in trigram_features(block) for row in part]
         return {"_features": pa.array(rows, pa.binary())}
 
-    chosen = hash_sample(docs, "lang", sample)
-    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    docs = docs.where(has_letter("text"))
+    chosen = even_sample(docs, "lang", sample)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     languages, features = collected(with_columns(rows, compute, {"_features": T.BinaryType()}), "lang", "_features")
     return train(languages, features) if languages else None
 
