@@ -40,6 +40,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.row_number().over(by_name) - 1) % len(weights) + 1)
     by_level = Window.orderBy("_level", F.col("source").asc_nulls_last())
     before, after = by_level.rowsBetween(Window.unboundedPreceding, -1), by_level.rowsBetween(0, Window.unboundedFollowing)
+    whole = by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rest = F.col("_total") - F.coalesce(F.sum("_cap").over(before), F.lit(0))
     return (
         sizes.withColumn("_total", total)
@@ -48,8 +49,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
         .withColumn("_level", F.col("_cap") / F.col("_weight"))
         .withColumn("_fill", rest / F.sum("_weight").over(after))
         .withColumn("_open", F.col("_fill") < F.col("_level"))
-        # The first open source's level holds for all after it.
-        .withColumn("_fill", F.min(F.when(F.col("_open"), F.struct("_level", "_fill"))).over(Window.partitionBy())["_fill"])
+        # The first open source's level holds for all after it, also for those that tie with it.
+        .withColumn("_fill", F.first(F.when(F.col("_open"), F.col("_fill")), ignorenulls=True).over(whole))
         .withColumn("target", F.when(F.col("_level") <= F.col("_fill"), F.col("_cap")).otherwise(
             F.coalesce(F.col("_weight") * F.col("_fill"), F.col("_cap"))).cast("double"))
         .select("source", "source_size", "target")
