@@ -23,7 +23,20 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _CARD_SEPARATORS = re.compile(r"[^0-9]")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an account number by country, without spaces.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_IBAN_RESTS = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(_IBAN_LENGTHS.values())}
 _SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?0[0-9]{1,4}\)?[ /-][0-9][0-9 -]{4,10}[0-9](?![0-9])")
 # Words shortly before a span that make its kind likelier.
@@ -68,6 +81,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1 if free <= at else free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers, as long as their country's are; other countries' reach as far as the pattern does."""
+    free = 0
+    for m in _IBAN_START.finditer(text):
+        rest = _IBAN_RESTS.get(_IBAN_LENGTHS.get(m[0][:2]), _IBAN_REST).match(text, m.end())
+        if m.start() >= free and rest and iban_valid((m[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield m.start(), free
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that their kind's pattern and check accept."""
     for start, end in _emails(text):
@@ -84,9 +107,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= sum(map(m[0].count, "0123456789")) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _SECRET.finditer(text):
         if any(map(m[0].__contains__, "0123456789")):
             yield "secret", m.start(), m.end()
