@@ -9,6 +9,8 @@ in repeated five-word windows.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.llm.batches import IS_WORD, Block, blocks, mixed, with_columns
+from segmint.session import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 128)
 _MARKS = ~_LETTER & IS_WORD & ~np.isin(np.arange(256), list(b".,;:?'\"()-"))
 N_FEATURES = 9
+N_WEIGHTS = 2 * N_FEATURES + 4
+UNIT = 2.0**40  # gradients are added up in whole numbers of 1 / UNIT
 CONTENT, BOILERPLATE = 0, 1
 
 
@@ -152,64 +157,93 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds: int = 15
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); the lines of a good
     document count as content, those of a bad one as boilerplate. The sample
-    is the rows with the smallest hashes of doc_id, so reruns agree. Without
-    labelled lines the neutral labeller returns, which calls all content.
+    is the rows with the smallest hashes of doc_id, so reruns agree. Its lines
+    stay in a table and tasks add up the gradients text by text, so texts may
+    be long. Without labelled lines the neutral labeller returns, which calls
+    all content.
     """
     chosen = (
         labels.where("doc_id is not null and quality in (0, 1)")
         .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
-    rows = line_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select(
-        "doc_id", "_quality", "line_features"
-    ).collect()
-    rows = sorted((r for r in rows if r.line_features), key=lambda r: (r.doc_id, r.line_features))
-    if not rows:
+    texts = stored(
+        line_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        .where(F.size("line_features") > 0)
+        .select("doc_id", (1 - F.col("_quality")).cast("int").alias("label"), "line_features").repartition("doc_id"),
+        "line-features",
+    )
+    counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    if not counts:
         return NEUTRAL
-    return train([np.reshape(r.line_features, (-1, N_FEATURES)) for r in rows], [1 - r._quality for r in rows], rounds)
+
+    def summed(labeller: LineLabeller) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(N_WEIGHTS, np.int64)
+            for batch in batches:
+                for label, lines in zip(batch.column("label").to_pylist(), batch.column("line_features"), strict=True):
+                    total += _share(labeller, lines.values.to_numpy().reshape(-1, N_FEATURES), label, counts)
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.int64()))], ["total"])
+
+        return np.sum([r.total for r in texts.select("label", "line_features").mapInArrow(add, "total array<long>").collect()], axis=0)
+
+    return _ascend(summed, rounds)
 
 
 def train(texts: list[np.ndarray], labels: list[int], rounds: int = 150) -> LineLabeller:
-    """Fit the field's weights by gradient ascent on the log-likelihood.
+    """Fit the field's weights to texts in memory, as ``fit`` does to those of a table.
 
     All lines of text i carry ``labels[i]``. Texts count alike, whatever
     their number of lines, and so do the two labels.
     """
-    size = np.array([len(t) for t in texts])
-    order = np.argsort(-size, kind="stable")
-    size, gold = size[order], np.array(labels)[order]
-    lines = np.zeros((size[0], len(texts), N_FEATURES))
-    for i, j in enumerate(order):
-        lines[: size[i], i] = texts[j]
-    there = np.arange(size[0])[:, None] < size
-    weight = np.where(gold == 1, 0.5 / max(gold.sum(), 1), 0.5 / max((1 - gold).sum(), 1)) / size
-    active = there.sum(1)
-    w, c = np.zeros((N_FEATURES, 2)), np.zeros((2, 2))
-    speed_w, speed_c = np.full_like(w, 1e-8), np.full_like(c, 1e-8)
+    counts = Counter(labels)
+    return _ascend(lambda at: np.sum([_share(at, t, n, counts) for t, n in zip(texts, labels, strict=True)], axis=0), rounds)
+
+
+def _ascend(summed: Callable[[LineLabeller], np.ndarray], rounds: int) -> LineLabeller:
+    """Gradient ascent on the log-likelihood; ``summed`` adds up the shares of all texts."""
+    weights, speed = np.zeros(N_WEIGHTS), np.full(N_WEIGHTS, 1e-8)
+    pace = np.repeat([0.3, 0.1], [2 * N_FEATURES, 4])
+    labeller = NEUTRAL
     for _ in range(rounds):
-        scores = lines @ w
-        forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-        forward[0] = scores[0]
-        for t in range(1, len(lines)):
-            a = active[t]
-            forward[t, :a] = scores[t, :a] + np.logaddexp.reduce(forward[t - 1, :a, :, None] + c, axis=1)
-        for t in range(len(lines) - 2, -1, -1):
-            a = active[t + 1]
-            backward[t, :a] = np.logaddexp.reduce(c + (scores[t + 1, :a] + backward[t + 1, :a])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(forward[0] + backward[0], axis=1)
-        p = np.exp(np.minimum(forward + backward - total[:, None], 0)) * there[..., None]
-        truth = np.eye(2)[gold] * there[..., None]
-        grad_w = np.einsum("tdf,tdk,d->fk", lines, truth - p, weight) - 1e-4 * w
-        grad_c = -1e-4 * c
-        for t in range(1, len(lines)):
-            a = active[t]
-            pair = forward[t - 1, :a, :, None] + c + (scores[t, :a] + backward[t, :a])[:, None, :]
-            grad_c -= np.einsum("dij,d->ij", np.exp(np.minimum(pair - total[:a, None, None], 0)), weight[:a])
-            grad_c += np.einsum("di,dj,d->ij", np.eye(2)[gold[:a]], np.eye(2)[gold[:a]], weight[:a])
-        speed_w, speed_c = speed_w + grad_w**2, speed_c + grad_c**2
-        w += 0.3 * grad_w / np.sqrt(speed_w)
-        c += 0.1 * grad_c / np.sqrt(speed_c)
-    return LineLabeller(w, c)
+        gradient = summed(labeller) / UNIT - 1e-4 * weights
+        speed += gradient**2
+        weights = weights + pace * gradient / np.sqrt(speed)
+        labeller = LineLabeller(weights[:-4].reshape(-1, 2), weights[-4:].reshape(2, 2))
+    return labeller
+
+
+def _share(labeller: LineLabeller, lines: np.ndarray, label: int, counts: dict[int, int]) -> np.ndarray:
+    """One text's share of the gradient, in whole units, so that sums do not depend on their order."""
+    return np.rint(UNIT * 0.5 / counts[label] * _gradient(labeller, lines, label)).astype(np.int64)
+
+
+def _gradient(labeller: LineLabeller, lines: np.ndarray, label: int) -> np.ndarray:
+    """Gradient of one text's log-likelihood, divided by its number of lines."""
+    scores = lines @ labeller.features
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    changes = np.exp(labeller.changes)
+    before, after = _chances(odds, changes), _chances(odds[::-1], changes.T)[::-1]
+    single = before * after / odds
+    single /= single.sum(axis=1, keepdims=True)
+    pairs = before[:-1, :, None] * changes * after[1:, None, :]
+    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+    truth = np.eye(2)[label]
+    by_change = (len(lines) - 1) * np.outer(truth, truth) - pairs.sum(axis=0)
+    return np.concatenate([(lines.T @ (truth - single)).ravel(), by_change.ravel()]) / len(lines)
+
+
+def _chances(odds: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Chances of each line's labels, given the lines up to it."""
+    (cc, cb), (bc, bb) = changes.tolist()
+    found: list[tuple[float, float]] = []
+    content = boiler = 0.0
+    for c, b in odds.tolist():
+        if found:
+            c, b = c * (content * cc + boiler * bc), b * (content * cb + boiler * bb)
+        content, boiler = c / (c + b), b / (c + b)
+        found.append((content, boiler))
+    return np.array(found)
 
 
 def score(
