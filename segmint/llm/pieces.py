@@ -182,6 +182,13 @@ def read_model(path: str) -> PieceModel:
         return PieceModel(f.read())
 
 
+def _placed(texts: pa.Array, model: PieceModel) -> tuple[list[list[int]], list[np.ndarray]]:
+    """Piece ids of each text, and the pieces' spans in its bytes."""
+    plain = [t or "" for t in texts.to_pylist()]
+    ids = model.encode(plain)
+    return ids, [model.spans(t, i) for t, i in zip(plain, ids, strict=True)]
+
+
 def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``pieces`` (ids), ``piece_starts`` and ``piece_ends`` (bytes of the source) to every document.
 
@@ -189,9 +196,7 @@ def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        ids = model.encode(texts)
-        spans = [model.spans(t, i) for t, i in zip(texts, ids, strict=True)]
+        ids, spans = _placed(batch.column(text), model)
         return {
             "pieces": pa.array(ids, pa.list_(pa.int32())),
             "piece_starts": pa.array([s[:, 0] for s in spans], pa.list_(pa.int64())),
@@ -203,25 +208,29 @@ def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
 
 def round_trip(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """Add the number of pieces and digests of the ids and of the decoded text to every document.
+    """Add the number of pieces and digests of what ``tokenize`` gives, and of the decoded text, to every document.
 
-    ``ids_sha256`` is over the decimal ids joined by commas, ``decoded_sha256``
-    over the decoded text in UTF-8. A null text counts as empty.
+    ``ids_sha256`` is over the decimal ids joined by commas, ``spans_sha256``
+    over each piece's start and end in turn as little-endian 64-bit numbers,
+    ``decoded_sha256`` over the decoded text in UTF-8. A null text counts as
+    empty.
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        counts, ids_sha, decoded_sha = [], [], []
+        counts, ids_sha, spans_sha, decoded_sha = [], [], [], []
         texts = batch.column(text)
-        for at in range(0, len(texts), 64):  # few documents at a time: ids take more room than text
-            ids = model.encode([t or "" for t in texts.slice(at, 64).to_pylist()])
+        for at in range(0, len(texts), 64):  # few documents at a time: ids and spans take more room than text
+            ids, spans = _placed(texts.slice(at, 64), model)
             counts += map(len, ids)
             ids_sha += [sha256(model.id_text(i).encode()).hexdigest() for i in ids]
+            spans_sha += [sha256(s.astype("<i8").tobytes()).hexdigest() for s in spans]
             decoded_sha += [sha256(t.encode()).hexdigest() for t in model.decode(ids)]
         return {
             "n_tokens": pa.array(counts, pa.int64()),
             "ids_sha256": pa.array(ids_sha, pa.string()),
+            "spans_sha256": pa.array(spans_sha, pa.string()),
             "decoded_sha256": pa.array(decoded_sha, pa.string()),
         }
 
-    fields = {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
-    return with_columns(docs, compute, fields)
+    digests = {name: T.StringType() for name in ("ids_sha256", "spans_sha256", "decoded_sha256")}
+    return with_columns(docs, compute, {"n_tokens": T.LongType(), **digests})

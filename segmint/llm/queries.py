@@ -51,7 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every text, with digests of the ids and of the decoded text.
+    """Tokens of every text, with digests of the ids, of their places and of the decoded text.
 
     The model is the 32,000-piece file in the folder that TOKENIZER_DIR names.
     """
