@@ -9,7 +9,7 @@ around that place tells how much of the template is there, and where.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from segmint.llm.batches import blocks, with_columns
+from segmint.llm.licence_texts import WORDINGS
 
 # Statements by which texts declare their licence.
-TEMPLATES = {
+_STATEMENTS = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
@@ -36,6 +37,9 @@ TEMPLATES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
 }
+TEMPLATES = {
+    name: ([_STATEMENTS[name]] if name in _STATEMENTS else []) + WORDINGS.get(name, []) for name in {**_STATEMENTS, **WORDINGS}
+}
 _WORD = re.compile(r"[a-z0-9]+")
 _WORD_BYTE = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
 GRAM, WINDOW, BAND = 3, 2, 3
@@ -52,14 +56,18 @@ def winnow(codes: list[int], window: int = WINDOW) -> list[int]:
 
 
 class LicenceIndex:
-    """Templates by name, and the inverted index of their fingerprints."""
+    """Templates by licence and number, and the inverted index of their fingerprints."""
 
-    def __init__(self, templates: dict[str, str] = TEMPLATES):
-        self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
-        self.lists: dict[str, list[tuple[str, int]]] = defaultdict(list)
-        for name, words in self.words.items():
-            for i in winnow(gram_codes(words)):
-                self.lists[" ".join(words[i : i + GRAM])].append((name, i))
+    def __init__(self, templates: dict[str, list[str]] = TEMPLATES):
+        self.words = {(name, k): _WORD.findall(t.lower()) for name, texts in templates.items() for k, t in enumerate(texts)}
+        self.lists: dict[str, list[tuple[tuple[str, int], int]]] = defaultdict(list)
+        self.least_hits: dict[tuple[str, int], int] = {}
+        for key, words in self.words.items():
+            marks = winnow(gram_codes(words))
+            # A long template is not aligned for a few common words: a tenth of its fingerprints must be near.
+            self.least_hits[key] = max(len(marks) // 10, 1)
+            for i in marks:
+                self.lists[" ".join(words[i : i + GRAM])].append((key, i))
 
 
 def align(words: list[str], template: list[str], first: int, band: int = BAND) -> tuple[int, int, int]:
@@ -88,28 +96,32 @@ def align(words: list[str], template: list[str], first: int, band: int = BAND) -
 def find_licences(text: str, index: LicenceIndex, least: float = 0.85) -> list[dict]:
     """Licences stated in one text: name, coverage (share of template words), start and end in code points.
 
-    Where statements overlap, the one with the larger coverage, then with
-    more words, is reported.
+    Where statements overlap, the one with more words found, then with the
+    larger coverage, is reported: a whole notice rather than its first line.
     """
     places = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9]+", text)]
     words = [p[0] for p in places]
-    diagonals = {
-        (name, i - at) for i in range(len(words) - GRAM + 1) for name, at in index.lists.get(" ".join(words[i : i + GRAM]), ())
-    }
+    diagonals = Counter(
+        (key, i - at) for i in range(len(words) - GRAM + 1) for key, at in index.lists.get(" ".join(words[i : i + GRAM]), ())
+    )
     found = []
-    for name, first in diagonals:
-        matched, start, end = align(words, index.words[name], first)
-        if matched >= least * len(index.words[name]):
-            found.append((matched / len(index.words[name]), matched, name, start, end))
+    for key, first in list(diagonals):
+        template = index.words[key]
+        band = max(BAND, len(template) // 20)  # names of holders and the like shift what follows
+        if sum(diagonals[key, first + d] for d in range(-band, band + 1)) < index.least_hits[key]:
+            continue
+        matched, start, end = align(words, template, first, band)
+        if matched >= least * len(template):
+            found.append((matched, matched / len(template), key[0], start, end))
     taken: list[dict] = []
-    for coverage, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+    for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         low, high = places[start][1], places[end - 1][2]
         if all(high <= t["start"] or low >= t["end"] for t in taken):
             taken.append({"licence": name, "coverage": coverage, "start": low, "end": high})
     return sorted(taken, key=lambda t: t["start"])
 
 
-def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, text: str = "text", least: float = 0.85) -> DataFrame:
+def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, text: str = "text", least: float = 0.85) -> DataFrame:
     """Add ``licences``, the licence statements of every text, in order.
 
     A null or empty text has none. Whole texts are scanned; only those that
