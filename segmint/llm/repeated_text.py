@@ -8,10 +8,9 @@ Consecutive strings with one anchor form a run. Only runs whose anchor occurs
 again can hold earlier text:
 
 - runs with equal bytes: all but the first are earlier text throughout;
-- the first runs of different bytes around one anchor: their suffixes are
-  put in order, equal ones by place, so that the neighbour before each is the
-  previous smaller position of its longest-previous-factor array. A common
-  prefix of 100 bytes with it marks an earlier match;
+- the first runs of different bytes around one anchor: their 100-byte strings
+  are put in order, equal ones by place. A string that equals the neighbour
+  before it occurs earlier;
 - anchors with very many different surroundings: the same decision, made by
   grouping and joining hashes of the strings instead of gathering them.
 """
@@ -74,7 +73,7 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
 
 def earlier_copies(strings: np.ndarray) -> np.ndarray:
-    """Which rows (bytes, in order of place) equal an earlier row, by suffix order."""
+    """Which rows (bytes, in order of place) equal an earlier row, by sorting them."""
     keys = np.ascontiguousarray(strings).view(f"S{strings.shape[1]}")[:, 0]
     order = np.argsort(keys, kind="stable")
     found = np.zeros(len(keys), bool)
