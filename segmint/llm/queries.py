@@ -22,6 +22,7 @@ from segmint.llm import (
     quality_lines,
     quality_model,
     repeated_text,
+    token_alignment,
     vector_search,
 )
 from segmint.sources.tables import read_table
@@ -111,3 +112,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(_fold("doc_id", 4) != 2))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def token_alignment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text, and how common its links are.
+
+    The tokenizers are the byte-level ranks and the 32,000-piece model in the
+    folder that TOKENIZER_DIR names.
+    """
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    return token_alignment.align(read_table(spark, folder, "documents"), token_alignment.read_tokenizers(*files))
