@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmint import MEASURES
 from segmint.functions.columns import decade, is_missing
+from segmint.operators.exact_sums import exact_moments
 
 SCALED = tuple(f"s_{m}" for m in MEASURES)
 
@@ -58,11 +59,9 @@ def moment_exprs(columns=MEASURES):
 
 
 def fit_moments(df: DataFrame, columns=MEASURES) -> Moments:
-    """One aggregation job; returns the scaling parameters to the driver."""
-    row = df.agg(*moment_exprs(columns)).first()
-    means = tuple(row[f"{c}__mean"] for c in columns)
-    sds = tuple(0.0 if row[f"{c}__sd"] is None else float(row[f"{c}__sd"]) for c in columns)
-    return Moments(means, sds, tuple(columns))
+    """Scaling parameters, the same for any partitioning and order of the rows."""
+    means, deviations = zip(*exact_moments(df, columns))
+    return Moments(means, deviations, tuple(columns))
 
 
 def scaler_moments(df: DataFrame, columns=MEASURES) -> DataFrame:

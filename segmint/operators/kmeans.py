@@ -7,8 +7,9 @@ Deterministic mode
     rows stays. It stops when a round changes no assignment, or after
     ``max_iter`` rounds. Centres enter the plan as k literal structs, so a
     round is one projection plus a k-group partial aggregation: only k rows
-    per task are shuffled, and only k rows come back to the driver. Cluster
-    numbers and the result do not depend on partitioning or row order.
+    per task are shuffled, and only k rows come back to the driver. Sums are
+    exact, so the result does not depend on partitioning or row order, and
+    equal sizes and sums tell that no assignment changed.
 
 Silhouette
     Closed form with squared Euclidean distance: per cluster c keep n_c,
@@ -21,11 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import nearest_centre
+from segmint.operators.exact_sums import exact_sum, total
 
 MAX_ITER = 20
 DEFAULT_K = 4
@@ -81,50 +85,44 @@ def first_distinct_points(df: DataFrame, k: int, order_cols: Sequence[str],
                           point_cols: Sequence[str]) -> list[tuple]:
     """The first k distinct points of ``df`` in the order of ``order_cols``.
 
-    Fetches a top-m prefix (a per-task top-n, not a full sort), growing m
-    while repeats leave fewer than k distinct points. If repeats dominate,
-    it falls back to grouping by point, which stays distributed.
+    Takes the first k rows (a top-k in each task, not a full sort) among
+    those whose point is not found yet. That finds all points at once unless
+    some repeat, and at least one more each time, so it takes k passes at most.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    m = 4 * k
-    while m <= 256 * k:
-        rows = df.select(*order_cols, *point_cols).orderBy(*order).limit(m).collect()
-        seen: list[tuple] = []
-        for r in rows:
-            p = tuple(float(r[c]) for c in point_cols)
-            if p not in seen:
-                seen.append(p)
-                if len(seen) == k:
-                    return seen
-        if len(rows) < m:
-            return seen
-        m *= 4
-    firsts = df.groupBy(*point_cols).agg(F.min(F.struct(*order_cols)).alias("first_row"))
-    rows = firsts.orderBy("first_row").limit(k).collect()
-    return [tuple(float(r[c]) for c in point_cols) for r in rows]
-
-
-def _round_aggs(point_cols, d2: Column, changed: Column):
+    found: list[tuple] = []
+    left = df.select(*order_cols, *point_cols)
+    while len(found) < k:
+        rows = left.orderBy(*order).limit(k).collect()
+        points = list(dict.fromkeys(tuple(float(r[c]) for c in point_cols) for r in rows))
+        # A repeat hides later points only beyond the last row read, so these are in order.
+        found += points[: k - len(found)]
+        if len(rows) < k:
+            break
+        for point in points:
+            same = [F.col(c) == F.lit(v) for c, v in zip(point_cols, point)]
+            left = left.where(~reduce(and_, same))
+    return found
+
+
+def _round_aggs(point_cols, d2: Column):
     sq = None
     for c in point_cols:
         t = F.col(c) * F.col(c)
         sq = t if sq is None else sq + t
     return [
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"sum_{i}") for i, c in enumerate(point_cols)],
+        *[exact_sum(F.col(c)).alias(f"sum_{i}") for i, c in enumerate(point_cols)],
         F.sum(sq).alias("sq"),
         F.sum(d2).alias("cost"),
-        F.sum(changed).alias("changed"),
     ]
 
 
-def _collect_stats(rows, dims) -> tuple[dict, int]:
-    stats, changed = {}, 0
-    for r in rows:
-        stats[int(r["c"])] = ClusterStats(int(r["n"]), tuple(float(r[f"sum_{i}"]) for i in range(dims)),
-                                          float(r["sq"]), float(r["cost"]))
-        changed += int(r["changed"])
-    return stats, changed
+def _collect_stats(rows, dims) -> dict:
+    return {
+        int(r["c"]): ClusterStats(int(r["n"]), tuple(total(r[f"sum_{i}"]) for i in range(dims)), float(r["sq"]), float(r["cost"]))
+        for r in rows
+    }
 
 
 def final_stats(df: DataFrame, fit: KMeansFit) -> dict:
@@ -132,9 +130,9 @@ def final_stats(df: DataFrame, fit: KMeansFit) -> dict:
     n = fit.nearest()
     rows = (df.select(n.alias("nc"), *fit.point_cols)
             .groupBy(F.col("nc.cluster").alias("c"))
-            .agg(*_round_aggs(fit.point_cols, F.col("nc.d2"), F.lit(0)))
+            .agg(*_round_aggs(fit.point_cols, F.col("nc.d2")))
             .collect())
-    return _collect_stats(rows, len(fit.point_cols))[0]
+    return _collect_stats(rows, len(fit.point_cols))
 
 
 def lloyd(df: DataFrame, init: Sequence[Sequence[float]], point_cols: Sequence[str],
@@ -146,30 +144,27 @@ def lloyd(df: DataFrame, init: Sequence[Sequence[float]], point_cols: Sequence[s
     point_cols = tuple(point_cols)
     dims = len(point_cols)
     centres = [(j, tuple(c)) for j, c in enumerate(init)]
-    prev = None
+    before = None
     stats: dict = {}
     iterations = 0
     converged = False
     pts = [F.col(c) for c in point_cols]
     for it in range(1, max_iter + 1):
-        cur = nearest_centre(pts, centres)
-        if prev is None:
-            changed = F.lit(1)
-        else:
-            changed = (nearest_centre(pts, prev).getField("cluster") != F.col("nc.cluster")).cast("int")
-        rows = (df.select(cur.alias("nc"), *point_cols)
+        rows = (df.select(nearest_centre(pts, centres).alias("nc"), *point_cols)
                 .groupBy(F.col("nc.cluster").alias("c"))
-                .agg(*_round_aggs(point_cols, F.col("nc.d2"), changed))
+                .agg(*_round_aggs(point_cols, F.col("nc.d2")))
                 .collect())
-        stats, n_changed = _collect_stats(rows, dims)
+        stats = _collect_stats(rows, dims)
         iterations = it
-        if n_changed == 0:
+        now = {c: (s.size, s.sums) for c, s in stats.items()}
+        if now == before:
             converged = True
             break
+        before = now
         moved = dict(centres)
         for c, s in stats.items():
             moved[c] = tuple(v / s.size for v in s.sums)
-        prev, centres = centres, sorted(moved.items())
+        centres = sorted(moved.items())
     fit = KMeansFit(len(centres), point_cols, centres, iterations)
     fit.stats = stats if converged else final_stats(df, fit)
     return fit
@@ -326,18 +321,14 @@ sil{s} AS (
 """
 
 
-def _segmentation_sql(body: str, k: int = DEFAULT_K) -> str:
+# The deterministic segmentation of the cleaned customer table as a CTE prefix.
+def segmentation_sql(body: str, k: int = DEFAULT_K, order: str = "customerid, age, spend, recency, frequency") -> str:
     from segmint.operators.features import SCALED_CUSTOMERS_CTE, _with_clean
 
-    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {deterministic_kmeans_cte(k)} {body}").replace(
+    return _with_clean(f", {SCALED_CUSTOMERS_CTE}, {deterministic_kmeans_cte(k, order=order)} {body}").replace(
         "WITH ", "WITH RECURSIVE ", 1)
 
 
-# The deterministic segmentation of the cleaned customer table as a CTE prefix.
-def segmentation_sql(body: str) -> str:
-    return _segmentation_sql(body)
-
-
 KMEANS_REPRODUCIBLE_CENTERS_SQL = segmentation_sql("""
 SELECT c.cid AS cluster, c.ca AS c_age, c.cs AS c_spend, c.cr AS c_recency, c.cf AS c_frequency,
        (SELECT count(*) FROM assigned a WHERE a.cluster = c.cid)::BIGINT AS size

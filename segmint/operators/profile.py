@@ -14,8 +14,8 @@ from pyspark.sql.window import Window
 
 from segmint import MEASURES
 from segmint.functions.columns import half_up, normalized_label, segment_name
+from segmint.sources.customers import id_columns
 
-ORDER = ("customerid", "age", "spend", "recency", "frequency")
 SCATTER_POINTS = 1000
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -170,19 +170,22 @@ def scatter_sample(scored: DataFrame, n: int = SCATTER_POINTS, hashed: bool = Fa
 def scatter_points(scored: DataFrame, n: int = SCATTER_POINTS, hashed: bool = False) -> DataFrame:
     """At most n points (age, spend, recency, cluster) in a fixed order, with the frequency that ends that order.
 
-    ``hashed`` orders by a 64-bit hash of the id first, which spreads the
-    sample over the whole id range. Planned as a per-task top-n.
+    ``hashed`` orders by a 64-bit hash of the id first (of the measures in a
+    table without ids), which spreads the sample over the whole id range.
+    Planned as a per-task top-n. ``customerid`` is null without ids.
     """
-    order = [F.col(c).asc_nulls_first() for c in ORDER if c in scored.columns]
+    ids = id_columns(scored)
+    order = [F.col(c).asc_nulls_first() for c in (*ids, *MEASURES)]
     if hashed:
-        order = [F.xxhash64(F.col("customerid")).asc(), *order]
+        order = [F.xxhash64(*(ids or MEASURES)).asc(), *order]
+    customer = F.col(ids[0]) if ids else F.lit(None).cast("string")
     return (scored.orderBy(*order).limit(n)
-            .select("customerid", F.col("age").alias("x"), F.col("spend").alias("y"),
+            .select(customer.alias("customerid"), F.col("age").alias("x"), F.col("spend").alias("y"),
                     F.col("recency").alias("z"), F.col("cluster").cast("int").alias("segment"), "frequency"))
 
 
 def segment_points(scored: DataFrame, cluster: int = 0) -> DataFrame:
-    return scored.where(F.col("cluster") == cluster).select("customerid", *MEASURES)
+    return scored.where(F.col("cluster") == cluster).select(*id_columns(scored), *MEASURES)
 
 
 def spend_quantiles(scored: DataFrame, probs=DECILES, accuracy: int = 1000) -> DataFrame:

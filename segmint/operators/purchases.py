@@ -1,10 +1,10 @@
 """Purchase events -> customer measures.
 
 A purchase may be delivered more than once (same purchase_id, later
-loaded_at, every other column equal). Everything here counts a purchase
-once. Keys are chosen so no single task receives a hot shopper's rows:
-deduplication groups by (shopper_id, purchase_id), which spreads even the
-shared guest account, and per-shopper aggregates are partial (map-side)
+loaded_at). Everything here counts a purchase once, as it first arrived, also
+where a later delivery corrects it. Keys are chosen so no single task receives
+a hot shopper's rows: deduplication groups by purchase_id, which spreads even
+the shared guest account, and per-shopper aggregates are partial (map-side)
 aggregations, so a heavy shopper costs one row per task before the shuffle.
 """
 
@@ -59,14 +59,14 @@ def late_purchases(purchases: DataFrame, hours: float = 24.0) -> DataFrame:
 
 
 def distinct_shopper_purchases(purchases: DataFrame, columns=("purchased_at", "amount")) -> DataFrame:
-    """One row per (shopper_id, purchase_id), shopper_id not null.
+    """One row per purchase of a known shopper, with its values at the first arrival.
 
-    Copies agree on every column but loaded_at, so any copy's values do;
-    ``min`` picks one deterministically.
+    A purchase whose first arrival names no shopper belongs to none, whatever
+    later deliveries say. Grouping by purchase spreads the guest account.
     """
-    return (purchases.where(F.col("shopper_id").isNotNull())
-            .groupBy("shopper_id", "purchase_id")
-            .agg(*[F.min(c).alias(c) for c in columns]))
+    return (purchases.groupBy("purchase_id")
+            .agg(*[F.min_by(c, "loaded_at").alias(c) for c in ("shopper_id", *columns)])
+            .where(F.col("shopper_id").isNotNull()))
 
 
 def rfm_aggregate(distinct: DataFrame, reference_date=REFERENCE_DATE) -> DataFrame:
@@ -240,7 +240,7 @@ def at_risk_shoppers(purchases: DataFrame, reference_date=REFERENCE_DATE) -> Dat
     Purchases are reduced to distinct days first, so a shopper's window holds
     at most one row a day. ``at_risk`` is null with a single purchase day.
     """
-    days = purchases.where(F.col("shopper_id").isNotNull()).select(
+    days = distinct_shopper_purchases(purchases, ("purchased_at",)).select(
         "shopper_id", F.to_date("purchased_at").alias("day")).distinct()
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("shopper_id").orderBy("day")))
     return days.withColumn("gap", gap).groupBy("shopper_id").agg(
@@ -249,14 +249,6 @@ def at_risk_shoppers(purchases: DataFrame, reference_date=REFERENCE_DATE) -> Dat
         "at_risk", F.col("silence") > F.col("longest_gap"))
 
 
-AT_RISK_SHOPPERS_SQL = """
-WITH days AS (SELECT DISTINCT shopper_id, purchased_at::DATE AS day FROM purchases WHERE shopper_id IS NOT NULL),
-gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY shopper_id ORDER BY day) AS gap FROM days)
-SELECT shopper_id, count(*)::BIGINT AS purchase_days, max(day) AS last_purchase_on, max(gap)::INT AS longest_gap,
-       (DATE '2026-01-01' - max(day))::INT AS silence, DATE '2026-01-01' - max(day) > max(gap) AS at_risk
-FROM gaps GROUP BY shopper_id"""
-
-
 def spend_by_channel(purchases: DataFrame, clusters: DataFrame) -> DataFrame:
     """Purchases and spend per (cluster, channel) for shoppers in ``clusters``.
 
@@ -279,9 +271,20 @@ first_arrival AS (
            count(*) OVER (PARTITION BY purchase_id) AS copies FROM purchases) WHERE rn = 1)
 """
 
+SHOPPER_PURCHASES_CTE = f"""{DISTINCT_PURCHASES_CTE.rstrip()},
+sp AS (SELECT shopper_id, purchase_id, purchased_at, amount, category, channel FROM first_arrival WHERE shopper_id IS NOT NULL)
+"""
+
 DEDUPE_PURCHASES_SQL = f"""WITH {DISTINCT_PURCHASES_CTE}
 SELECT purchase_id, shopper_id, purchased_at, loaded_at, amount, quantity, category, channel FROM first_arrival"""
 
+AT_RISK_SHOPPERS_SQL = f"""
+WITH {SHOPPER_PURCHASES_CTE}, days AS (SELECT DISTINCT shopper_id, purchased_at::DATE AS day FROM sp),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY shopper_id ORDER BY day) AS gap FROM days)
+SELECT shopper_id, count(*)::BIGINT AS purchase_days, max(day) AS last_purchase_on, max(gap)::INT AS longest_gap,
+       (DATE '2026-01-01' - max(day))::INT AS silence, DATE '2026-01-01' - max(day) > max(gap) AS at_risk
+FROM gaps GROUP BY shopper_id"""
+
 LATE_PURCHASES_SQL = f"""WITH {DISTINCT_PURCHASES_CTE}
 SELECT purchase_id, shopper_id, purchased_at, loaded_at,
        (epoch_us(loaded_at) - epoch_us(purchased_at)) / 3.6e9 AS delay_hours
@@ -320,12 +323,6 @@ CANONICAL_CATEGORY_SQL = """CASE
   WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) = 'sports' THEN 'Sports'
   ELSE regexp_replace(category, '^\\s+|\\s+$', '', 'g') END"""
 
-SHOPPER_PURCHASES_CTE = f"""
-sp AS (SELECT shopper_id, purchase_id, min(purchased_at) AS purchased_at, min(amount) AS amount,
-              min(category) AS category, min(channel) AS channel
-       FROM purchases WHERE shopper_id IS NOT NULL GROUP BY shopper_id, purchase_id)
-"""
-
 TOP_CATEGORY_CTE = f"""
 cats AS (SELECT shopper_id, {CANONICAL_CATEGORY_SQL} AS category FROM sp),
 favourite AS (

@@ -1,9 +1,10 @@
 """Exact quantiles of several columns at once, by distributed rank selection.
 
-No task and no driver ever holds a column: a round brings back three
-approximate quantiles around every wanted rank, then exact counts of the
-values below them, and goes on between the two nearest. Each round leaves a
-few thousandths of the values, so a table of any size takes a few rounds.
+No task and no driver ever holds a column. As long as many values may be the
+wanted one, a round narrows them down: one sketch per column brings back
+approximate quantiles on both sides of every wanted rank, and exact counts of
+the values below them tell between which two the rank lies. Each round leaves
+a few ten-thousandths of the values; the last ones are read and counted off.
 """
 
 from __future__ import annotations
@@ -11,11 +12,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rank error of the approximate quantiles of a round: one in so many values.
 ACCURACY = 10_000
+# This many values, at most, are read to find the ranks among them.
+FEW = 1 << 14
+
+
+def _inside(column: str, low: float | None, high: float | None) -> Column:
+    """The column's values from ``low`` to ``high``, both included; None is no bound."""
+    test = F.lit(True)
+    if low is not None:
+        test = test & (F.col(column) >= low)
+    if high is not None:
+        test = test & (F.col(column) <= high)
+    return F.when(test, F.col(column))
 
 
 def values_at_ranks(numbers: DataFrame, ranks: Sequence[tuple[str, int]], sizes: dict[str, int]) -> dict:
@@ -24,40 +37,43 @@ def values_at_ranks(numbers: DataFrame, ranks: Sequence[tuple[str, int]], sizes:
     ``sizes`` holds the number of non-null values of each column.
     """
     found: dict[tuple[str, int], float] = {}
-    # Per rank: bounds that are ruled out themselves, values up to the lower one, values below the upper one.
-    spans = {(c, r): (-math.inf, math.inf, 0, sizes[c]) for c, r in ranks}
+    # Ranks by where they lie: column, least and greatest value, number of values below, number inside.
+    spans = {}
+    for c, r in ranks:
+        spans.setdefault((c, None, None, 0, sizes[c]), []).append(r)
     while spans:
-        probes = []
-        for (c, r), (low, high, below, above) in spans.items():
-            at = (r - below + 0.5) / (above - below)
-            near = [min(max(at + step / ACCURACY, 0.0), 1.0) for step in (-2, 0, 2)]
-            inside = F.when(_between(c, low, high, below, above, sizes[c]), F.col(c))
-            probes.append(F.percentile_approx(inside, near, ACCURACY))
-        probed = [sorted(set(values)) for values in numbers.agg(*probes).first()]
+        few = {span: wanted for span, wanted in spans.items() if span[4] <= FEW}
+        many = {span: wanted for span, wanted in spans.items() if span[4] > FEW}
+        spans = {}
+        if few:
+            read = numbers.agg(*[F.sort_array(F.collect_list(_inside(*span[:3]))) for span in few]).first()
+            for ((c, _, _, below, _), wanted), values in zip(few.items(), read):
+                found |= {(c, r): values[r - below] for r in wanted}
+        if not many:
+            continue
+        near = [[min(max((r - below + 0.5) / n + step / ACCURACY, 0.0), 1.0) for r in wanted for step in (-2, 2)]
+                for (_, _, _, below, n), wanted in many.items()]
+        sketches = [F.percentile_approx(_inside(*span[:3]), at, ACCURACY) for span, at in zip(many, near)]
+        probed = [sorted(set(values)) for values in numbers.agg(*sketches).first()]
         counts = iter(numbers.agg(*[
-            F.count_if(test) for (c, _), values in zip(spans, probed) for v in values
+            F.count_if(test) for (c, *_), values in zip(many, probed) for v in values
             for test in (F.col(c) < v, F.col(c) <= v)
         ]).first())
-        for (c, r), values in zip(list(spans), probed):
-            low, high, below, above = spans.pop((c, r))
-            for v in values:
-                less, up_to = next(counts), next(counts)
-                if less <= r < up_to:
-                    found[c, r] = v
-                elif up_to <= r and up_to > below:
-                    low, below = v, up_to
-                elif less > r and less < above:
-                    high, above = v, less
-            if (c, r) not in found:
-                spans[c, r] = low, high, below, above
+        for ((c, low, high, below, n), wanted), values in zip(many.items(), probed):
+            less, up_to = zip(*[(next(counts), next(counts)) for _ in values])
+            for r in wanted:
+                at = next((i for i, most in enumerate(up_to) if r < most), len(values))
+                if at < len(values) and less[at] <= r:
+                    found[c, r] = values[at]
+                    continue
+                # Between two probes, which are ruled out themselves.
+                first = math.nextafter(values[at - 1], math.inf) if at else low
+                last = math.nextafter(values[at], -math.inf) if at < len(values) else high
+                start, end = up_to[at - 1] if at else below, less[at] if at < len(values) else below + n
+                spans.setdefault((c, first, last, start, end - start), []).append(r)
     return found
 
 
-def _between(column: str, low: float, high: float, below: int, above: int, size: int):
-    over = F.col(column) > low if below else F.lit(True)
-    return over & (F.col(column) < high if above < size else F.lit(True))
-
-
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Quantiles of each column, interpolated at position p * (n - 1).
 

@@ -22,7 +22,7 @@ from segmint.operators import purchases as pu
 from segmint.operators import shoppers as sh
 from segmint.plans import documents as docs
 from segmint.plans import sinks
-from segmint.plans.segmentation import Segmentation, prepare, segment
+from segmint.plans.segmentation import Segmentation, prepare, row_order, segment
 from segmint.session import output_path
 from segmint.sources import customers as cu
 from segmint.sources.tables import read_table
@@ -171,8 +171,7 @@ def k_selection_sweep(spark, folder, ks=range(2, 9)):
     clean = _clean(spark, folder)
     scaled, _ = ft.scaled_features(clean)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
-    order = [c for c in ("customerid", *MEASURES) if c in clean.columns]
-    widest = km.first_distinct_points(scaled, max(ks), order, ft.SCALED)
+    widest = km.first_distinct_points(scaled, max(ks), row_order(clean), ft.SCALED)
 
     def run(k):
         if not widest:
@@ -196,13 +195,18 @@ def segmentation_job(spark, folder, out: str | None = None, k: int = km.DEFAULT_
                             mode="standard")
 
 
-def segment_customer_file(spark, path: str, out: str, k: int = km.DEFAULT_K, job_id: str = "segmentation"):
-    """Segment the customer CSV file at ``path`` and write every result into the folder ``out``."""
-    return run_segmentation(cu.read_customer_csv(spark, path), out.rstrip("/"), k=k, job_id=job_id)
+def segment_customer_file(spark, path: str, out: str, k: int = km.DEFAULT_K, job_id: str = "segmentation",
+                          single_file: bool = False):
+    """Segment the customer CSV file at ``path`` and write every result into the folder ``out``.
+
+    The file may name its ids CustomerID or ID, or have none. ``single_file``
+    writes the scored customers as one CSV file for download.
+    """
+    return run_segmentation(cu.read_customer_csv(spark, path), out.rstrip("/"), k=k, job_id=job_id, single_file=single_file)
 
 
 def run_segmentation(customers: DataFrame, out: str, k: int = km.DEFAULT_K, job_id: str = "segmentation",
-                     mode: str = "deterministic") -> DataFrame:
+                     mode: str = "deterministic", single_file: bool = False) -> DataFrame:
     """Full job: segment, write scored CSV, profile and chart documents, run record into ``out``.
 
     Returns the scored rows; the written files are outputs only.
@@ -212,7 +216,7 @@ def run_segmentation(customers: DataFrame, out: str, k: int = km.DEFAULT_K, job_
     seg = segment(customers, k=k, mode=mode)
     scored = seg.scored
     sil = seg.silhouette
-    sinks.write_scored_csv(scored, f"{out}/scored_customers")
+    sinks.write_scored_csv(scored, f"{out}/scored_customers", single_file)
     profile = pf.segment_profile(scored)
     sinks.write_document(docs.profile_document(profile, sil), f"{out}/segment_profiles")
     chart = docs.chart_document(pf.cluster_counts(scored), pf.scatter_points(scored),
@@ -311,7 +315,7 @@ def segmented_customers_export(spark, folder, out: str | None = None):
     seg = _reproducible(spark, folder)
     path = output_path(spark, "segmented_customers", out)
     sinks.write_scored_csv(seg.scored, path)
-    return sinks.read_scored_csv(spark, path)
+    return sinks.read_scored_csv(seg.scored, path)
 
 
 def profile_document(spark, folder, out: str | None = None):

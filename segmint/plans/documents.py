@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.plans.sinks import iso_now
+from segmint.plans.sinks import CSV_OPTIONS, iso_now, read_csv
 
 
 def _ordered(key, value):
@@ -76,14 +76,14 @@ def write_summary(profile: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write the summary as one CSV (with header) or JSON file, in rank order."""
     w = summary_table(profile).coalesce(1).write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     else:
         w.json(path)
 
 
 def read_summary(spark, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "csv":
-        return spark.read.option("header", True).schema(SUMMARY_SCHEMA).csv(path)
+        return read_csv(spark, path, SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 

@@ -20,9 +20,12 @@ from segmint import MEASURES
 from segmint.operators import kmeans as km
 from segmint.operators.clean import FillValues, clean_with, fit_fill_values
 from segmint.operators.features import SCALED, Moments, fit_moments, scale_with
-from segmint.sources.customers import normalize_headers, validate_customer_columns
+from segmint.sources.customers import id_columns, normalize_headers, validate_customer_columns
 
-ORDER = ("customerid", *MEASURES)
+
+def row_order(df: DataFrame) -> list[str]:
+    """Columns that put customers in order: their id, if the table has one, then the measures."""
+    return [*id_columns(df), *MEASURES]
 
 
 @dataclass
@@ -79,8 +82,7 @@ def segment_clean(clean: DataFrame, fv: FillValues | None, k: int = km.DEFAULT_K
     if mode == "standard":
         fit = km.standard_kmeans(scaled, SCALED, k=k, seed=seed, max_iter=max_iter)
     else:
-        order = [c for c in (order or ORDER) if c in clean.columns]
-        fit = km.deterministic_kmeans(scaled, k, order, SCALED, max_iter=max_iter)
+        fit = km.deterministic_kmeans(scaled, k, order or row_order(clean), SCALED, max_iter=max_iter)
     scored = fit.assign(scaled)
     return Segmentation(scored, fit, fv, moments, scaled)
 

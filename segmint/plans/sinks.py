@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint import MEASURES
-
-SCORED_SCHEMA = "customerid string, age double, spend double, recency double, frequency double, cluster int"
+from segmint.sources.customers import id_columns
 
 # Keeps padded ids, quotes and line breaks, and tells an empty text from a missing one.
 CSV_OPTIONS = {
@@ -23,8 +22,7 @@ CSV_OPTIONS = {
 
 def export_columns(scored: DataFrame) -> list[str]:
     """customerid, else id, else no id; then the measures and cluster if present."""
-    ident = [c for c in ("customerid", "id") if c in scored.columns][:1]
-    return ident + [c for c in (*MEASURES, "cluster") if c in scored.columns]
+    return id_columns(scored) + [c for c in (*MEASURES, "cluster") if c in scored.columns]
 
 
 def write_scored_csv(scored: DataFrame, path: str, single_file: bool = False) -> None:
@@ -34,10 +32,16 @@ def write_scored_csv(scored: DataFrame, path: str, single_file: bool = False) ->
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_scored_csv(spark, path: str, schema: str = SCORED_SCHEMA) -> DataFrame:
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read what was written with CSV_OPTIONS, line breaks in values included."""
     return spark.read.options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}).schema(schema).csv(path)
 
 
+def read_scored_csv(scored: DataFrame, path: str) -> DataFrame:
+    """Read back what ``write_scored_csv`` wrote for ``scored``, in the columns that it has."""
+    return read_csv(scored.sparkSession, path, scored.select(*export_columns(scored)).schema)
+
+
 def write_document(doc: DataFrame, path: str) -> None:
     """Write a one-row document as a JSON file (one task, one small row)."""
     doc.coalesce(1).write.mode("overwrite").json(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segmint.operators import kmeans as km
 from segmint.operators.features import SCALED
-from segmint.plans.segmentation import ORDER, segment
+from segmint.plans.segmentation import row_order, segment
 
 STABILITY_SCHEMA = "half int, fitted_rows bigint, rows bigint, unchanged bigint, share double"
 
@@ -26,7 +26,7 @@ def segment_stability(customers: DataFrame, k: int = km.DEFAULT_K) -> DataFrame:
     row order. Only k * k counts per half return to the driver.
     """
     seg = segment(customers, k=k)
-    order = [c for c in ORDER if c in seg.scaled.columns]
+    order = row_order(seg.scaled)
     half = F.conv(F.right(F.md5(F.coalesce("customerid", F.lit(""))), F.lit(1)), 16, 10).cast("int") % 2
     out = []
     for number in (0, 1):

@@ -145,6 +145,11 @@ def duplicate_customers(df: DataFrame, id_col: str = "customerid") -> DataFrame:
     )
 
 
+def id_columns(df: DataFrame) -> list[str]:
+    """The column that names the customers: customerid, else id; none for a table without ids."""
+    return [c for c in ("customerid", "id") if c in df.columns][:1]
+
+
 def read_customers(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a customer table (Parquet, or CSV with a header row)."""
     if fmt == "csv":

@@ -179,6 +179,7 @@ def test_exact_quantiles_equal_percentile(spark, folder, monkeypatch):
     from segmint.sources.tables import read_table
 
     monkeypatch.setattr(quantiles, "ACCURACY", 20)  # coarse sketches, so that several rounds are needed
+    monkeypatch.setattr(quantiles, "FEW", 3)
     df = read_table(spark, folder, "customer_measures")
     columns = ["age", "spend", "recency"]
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
