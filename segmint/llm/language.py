@@ -31,9 +31,12 @@ _FOLD[128:] = np.arange(128, 256)
 def trigram_features(block: Block) -> Iterator[np.ndarray]:
     """Unit vectors of the square roots of hashed trigram counts, 256 documents at a time."""
     folded = _FOLD[block.data]
-    codes = np.zeros(len(folded), np.int64)
-    if len(folded) > 2:
-        codes[2:] = ((folded[:-2] * 961 + folded[1:-1] * 31 + folded[2:]) * np.uint32(2654435761)) >> np.uint32(21)
+    before, earlier = np.zeros_like(folded), np.zeros_like(folded)  # the two bytes before each; a text starts after a border
+    before[1:], earlier[2:] = folded[:-1], folded[:-2]
+    starts = block.offsets[:-1][np.diff(block.offsets) > 0]
+    before[starts] = earlier[starts] = 0
+    earlier[starts[starts + 1 < len(folded)] + 1] = 0
+    codes = (((earlier * 961 + before * 31 + folded) * np.uint32(2654435761)) >> np.uint32(21)).astype(np.int64)
     for first in range(0, len(block), 256):
         at = block.offsets[first : first + 257]
         doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
