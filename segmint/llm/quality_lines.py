@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.llm.batches import IS_WORD, Block, blocks, mixed, with_columns
+from segmint.llm.samples import even_sample
 from segmint.session import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -110,6 +111,7 @@ def measure(block: Block) -> dict[str, np.ndarray]:
     letters = within(_LETTER)
     echo = np.zeros(n, bool)
     echo[1:] = hashes[1:] == hashes[:-1]
+    echo[bounds[:-1][np.diff(bounds) > 0]] = False  # a text's first word follows none
     echoes = _sums(echo)
     features = np.stack(
         [
@@ -153,20 +155,16 @@ def line_features(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds: int = 150) -> LineLabeller:
-    """Train the random field on at most ``sample`` labelled documents.
+    """Train the random field on about ``sample`` labelled documents.
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); the lines of a good
     document count as content, those of a bad one as boilerplate. The sample
-    is the rows with the smallest hashes of doc_id, so reruns agree. Its lines
+    is drawn evenly from good and bad ones, and reruns agree. Its lines
     stay in a table and tasks add up the gradients text by text, so texts may
     be long. Without labelled lines the neutral labeller returns, which calls
     all content.
     """
-    chosen = (
-        labels.where("doc_id is not null and quality in (0, 1)")
-        .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    )
+    chosen = even_sample(labels.where("quality in (0, 1)"), "quality", sample).withColumnRenamed("quality", "_quality")
     texts = stored(
         line_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         .where(F.size("line_features") > 0)
