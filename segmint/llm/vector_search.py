@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of a block, and queries that one task answers from it.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 16, 512
-# Quantised components are held within these bounds, so that scores fit 64 bits.
-MOST = 1 << 26
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 12
+# Whole components must be smaller than this.
+LIMIT = 2.0**62
 
 
 class SlicedIndex:
@@ -75,21 +75,37 @@ class SlicedIndex:
         return np.concatenate([at(sure), at(tied)[: k - found]])
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors as rows; a shorter one ends in zeros."""
+    lengths = np.diff(vectors.offsets.to_numpy())
+    out = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return out
+
+
+def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products, exact also where steps on the way do not fit 64 bits."""
+    most = sum(abs(int(q)) * int(m) for q, m in zip(query, np.abs(rows).max(axis=0, initial=0), strict=True))
+    if most < 2**63:
+        return rows @ query
+    products = rows.astype(object) @ query.astype(object)
+    if any(not -(2**63) <= p < 2**63 for p in products):
+        raise ValueError("a score does not fit 64 bits; use a smaller scale")
+    return products.astype(np.int64)
+
+
 def _search(k: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
         ids, is_query = table.column("vec_id").to_numpy(), table.column("is_query").to_numpy().astype(bool)
-        lists = table.column("vector").to_pylist()
-        vectors = np.zeros((len(lists), max(map(len, lists))), np.int64)  # a shorter vector ends in zeros
-        for row, values in zip(vectors, lists, strict=True):
-            row[: len(values)] = values
+        vectors = _matrix(table.column("vector").combine_chunks())
         rows, row_ids = vectors[~is_query], ids[~is_query]
         index, out = SlicedIndex(rows) if len(rows) else None, []
         for own, query in zip(ids[is_query], vectors[is_query], strict=True) if index else ():
             own_rows = np.searchsorted(row_ids, own, "right") - np.searchsorted(row_ids, own)
             best = index.best(query, min(k + own_rows, len(rows)))
             best = best[row_ids[best] != own]
-            score = rows[best] @ query
+            score = _products(rows[best], query)
             first = np.lexsort((row_ids[best], -score))[:k]
             out.append((np.full(len(first), own), row_ids[best][first], score[first]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
@@ -105,10 +121,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id. A query is never matched with its own id. Rows without id, and
     vectors that are null or hold null or non-finite components, take no
-    part. A query whose id is repeated is answered once for each block of
-    rows and keeps its k best answers.
+    part. A query whose id is repeated counts once. Components or scores that
+    do not fit 64 bits raise an error.
     """
-    whole = lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(MOST)), F.lit(-MOST))
+    scaled = lambda x: x.cast("double") * scale
+    whole = lambda x: F.when(F.abs(scaled(x)) < LIMIT, F.floor(scaled(x))).otherwise(
+        F.raise_error(F.lit("a vector's component is too large; use a smaller scale")).cast("bigint"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     quantised = lambda df: df.where(F.col("vec_id").isNotNull() & F.col(vector).isNotNull()).where(F.forall(vector, finite)).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.transform(vector, whole).alias("vector")
