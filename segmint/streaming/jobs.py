@@ -35,8 +35,8 @@ ASSIGN_SCHEMA = "shopper_id bigint, cluster int"
 LATE_DAYS = 7
 
 
-def file_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Parquet files arriving under ``source`` (oldest first) as a stream."""
+def file_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``source`` as a stream; a batch takes all new files, or the oldest few."""
     r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
@@ -131,19 +131,19 @@ def daily_category_spend(stream: DataFrame) -> DataFrame:
 
 def start_daily_category_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries on the same files: the daily totals and a report of dropped late rows."""
-    table = VersionedTable(spark, f"{out_root}/daily", DAILY_SCHEMA)
-    keys = ["window_start", "day", "category"]
+    """Two queries on the same files: the daily totals and a report of dropped late rows.
 
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        if table.done(batch_id):
-            return
-        upd = df.select(F.col("w.start").alias("window_start"), "day", "category", "purchases", "spend")
-        table.write(table.read().join(upd.select(*keys), keys, "left_anti").unionByName(upd), batch_id)
+    A batch appends the new totals of the days it changed, which are final
+    once their lateness has passed; nothing written before is rewritten.
+    """
+
+    def append(df: DataFrame, batch_id: int) -> None:
+        totals = df.select(F.col("w.start").alias("window_start"), "day", "category", "purchases", "spend")
+        totals.write.mode("overwrite").parquet(f"{out_root}/daily/batch={batch_id}")  # a batch run again replaces itself
 
     agg = daily_category_spend(file_stream(spark, source, PURCHASE_SCHEMA))
     q1 = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/daily")
-          .foreachBatch(upsert))
+          .foreachBatch(append))
     q1 = (q1.trigger(availableNow=True) if available_now else q1.trigger(processingTime="30 seconds")).start()
 
     def report(df: DataFrame, batch_id: int) -> None:
@@ -157,9 +157,12 @@ def start_daily_category_stream(spark: SparkSession, source: str, out_root: str,
 
 
 def daily_category_table(spark: SparkSession, out_root: str) -> DataFrame:
-    t = VersionedTable(spark, f"{out_root}/daily", DAILY_SCHEMA).read()
-    return t.groupBy("day", "category").agg(F.sum("purchases").cast("bigint").alias("purchases"),
-                                            F.sum("spend").alias("spend"))
+    """The latest totals of every day and category."""
+    totals = spark.read.schema(f"{DAILY_SCHEMA}, batch bigint").parquet(f"{out_root}/daily")
+    latest = totals.groupBy("window_start", "day", "category").agg(
+        F.max_by(F.struct("purchases", "spend"), "batch").alias("t"))
+    return latest.groupBy("day", "category").agg(F.sum("t.purchases").cast("bigint").alias("purchases"),
+                                                 F.sum("t.spend").alias("spend"))
 
 
 # ---- upload ingest -------------------------------------------------------------
