@@ -26,6 +26,8 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def _lit_date(d) -> Column:
+    if isinstance(d, Column):
+        return d
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
 
 
@@ -249,6 +251,27 @@ def at_risk_shoppers(purchases: DataFrame, reference_date=REFERENCE_DATE) -> Dat
         "at_risk", F.col("silence") > F.col("longest_gap"))
 
 
+def cohort_retention(purchases: DataFrame, last_month=dt.date(2025, 12, 1)) -> DataFrame:
+    """For shoppers won in the same month, the share that buys in each month up to ``last_month``.
+
+    A shopper's purchases are first reduced to the months in which there are
+    any, so everything after that sees at most one row per shopper and month.
+    """
+    bought = distinct_shopper_purchases(purchases, ("purchased_at",)).where(
+        F.col("purchased_at") < F.add_months(F.lit(last_month), 1))
+    month = F.trunc("purchased_at", "month").cast("date")
+    shoppers = bought.groupBy("shopper_id").agg(F.collect_set(month).alias("months")).withColumn("cohort_month", F.array_min("months"))
+    since = lambda later: F.months_between(later, F.col("cohort_month")).cast("int")
+    active = shoppers.select("cohort_month", F.explode("months").alias("month")).groupBy(
+        "cohort_month", since(F.col("month")).alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active")))
+    every = F.explode(F.sequence(F.lit(0), since(F.lit(last_month))))
+    cohorts = active.groupBy("cohort_month").agg(size.alias("shoppers")).select("cohort_month", every.alias("months_since"), "shoppers")
+    return cohorts.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "shoppers", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+    ).withColumn("retention", F.col("active") / F.col("shoppers"))
+
+
 def spend_by_channel(purchases: DataFrame, clusters: DataFrame) -> DataFrame:
     """Purchases and spend per (cluster, channel) for shoppers in ``clusters``.
 
@@ -278,6 +301,17 @@ sp AS (SELECT shopper_id, purchase_id, purchased_at, amount, category, channel F
 DEDUPE_PURCHASES_SQL = f"""WITH {DISTINCT_PURCHASES_CTE}
 SELECT purchase_id, shopper_id, purchased_at, loaded_at, amount, quantity, category, channel FROM first_arrival"""
 
+COHORT_RETENTION_SQL = f"""
+WITH {SHOPPER_PURCHASES_CTE},
+bought AS (SELECT DISTINCT shopper_id, date_trunc('month', purchased_at)::DATE AS month FROM sp WHERE purchased_at < '2026-01-01'),
+won AS (SELECT shopper_id, min(month) AS cohort_month FROM bought GROUP BY shopper_id),
+cohorts AS (SELECT cohort_month, count(*) AS shoppers FROM won GROUP BY cohort_month),
+grid AS (SELECT *, unnest(range(0, datediff('month', cohort_month, DATE '2025-12-01') + 1))::INT AS months_since FROM cohorts),
+seen AS (SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months_since, count(*) AS active
+         FROM bought JOIN won USING (shopper_id) GROUP BY ALL)
+SELECT cohort_month, months_since, shoppers, coalesce(active, 0)::BIGINT AS active, coalesce(active, 0) / shoppers AS retention
+FROM grid LEFT JOIN seen USING (cohort_month, months_since)"""
+
 AT_RISK_SHOPPERS_SQL = f"""
 WITH {SHOPPER_PURCHASES_CTE}, days AS (SELECT DISTINCT shopper_id, purchased_at::DATE AS day FROM sp),
 gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY shopper_id ORDER BY day) AS gap FROM days)

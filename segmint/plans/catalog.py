@@ -473,6 +473,19 @@ def segment_migration(spark, folder):
     return migration(res, _shoppers(spark, folder), _purchases(spark, folder), _territories(spark, folder))
 
 
+def segment_history(spark, folder, out: str | None = None):
+    from segmint.plans import shopper_segments
+
+    res = shopper_segmentation(spark, folder)
+    path = output_path(spark, "segment_history", out)
+    sinks.write_table(shopper_segments.segment_history(res, _shoppers(spark, folder), _purchases(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def cohort_retention(spark, folder):
+    return pu.cohort_retention(_purchases(spark, folder))
+
+
 def regional_spend_history(spark, folder):
     from segmint.operators.regions import spend_by_home_region
 

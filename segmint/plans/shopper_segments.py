@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmint import MEASURES
 from segmint.functions.columns import canonical_category, is_known_category, segment_name
@@ -128,6 +129,26 @@ def migration(later: ShopperSegmentation, shoppers: DataFrame, purchases: DataFr
     return pairs.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).cast("bigint").alias("shoppers"))
 
 
+def segment_history(saved: ShopperSegmentation, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """From when to when each shopper belonged to which segment, by the measures at the end of every month.
+
+    Months are scored with the saved fill values, scaling and centres. A row
+    is an unbroken run of months in one cluster; the last run is open.
+    """
+    seg = saved.segmentation
+    ends = pu.monthly_rfm_snapshots(purchases).join(saved.scored_shoppers.select("shopper_id"), "shopper_id", "left_semi")
+    months = ends.join(shoppers.select("shopper_id", "birth_date"), "shopper_id").select(
+        "shopper_id", "month", pu.age_on("birth_date", F.add_months("month", 1)).alias("age"),
+        F.coalesce("spend", F.lit(0.0)).alias("spend"), "recency", "frequency")
+    scored = score_with(months, seg.fills, seg.moments, seg.fit).select("shopper_id", "month", F.col("cluster").cast("int").alias("cluster"))
+    in_order = Window.partitionBy("shopper_id").orderBy("month")
+    before = F.lag("cluster").over(in_order)
+    starts = scored.withColumn("previous_cluster", before).where(
+        F.col("previous_cluster").isNull() | (F.col("previous_cluster") != F.col("cluster")))
+    last = F.add_months(F.lead("month").over(in_order), -1)  # months of a shopper have no gaps
+    return starts.select("shopper_id", F.col("month").alias("from_month"), last.alias("to_month"), "cluster", "previous_cluster")
+
+
 # Reference SQL (DuckDB) for the shopper segmentation and what builds on it.
 def _shopper_segmentation_sql(body: str) -> str:
     from segmint.operators.features import SCALED_CUSTOMERS_CTE
@@ -203,6 +224,21 @@ early_cluster AS (
 SELECT e.cluster AS from_cluster, a.cluster AS to_cluster, count(*)::BIGINT AS shoppers
 FROM assigned a LEFT JOIN early_cluster e USING (shopper_id) GROUP BY ALL""")
 
+SEGMENT_HISTORY_SQL = _shopper_segmentation_sql(f""",
+cuts AS (SELECT (DATE '2024-01-01' + to_months(i::INT))::DATE AS month, (DATE '2024-01-01' + to_months(i::INT + 1))::DATE AS cut
+         FROM range(24) r(i)),
+ends AS (SELECT sp.shopper_id, month, cut, coalesce(sum(amount), 0) AS spend, count(*) AS frequency, cut - max(purchased_at)::DATE AS recency
+         FROM cuts JOIN sp ON sp.purchased_at < cut GROUP BY sp.shopper_id, month, cut),
+aged AS (SELECT e.*, year(cut) - year(birth_date) - CASE WHEN (month(cut), day(cut)) < (month(birth_date), day(birth_date)) THEN 1 ELSE 0 END AS age
+         FROM ends e JOIN shoppers s USING (shopper_id) SEMI JOIN assigned a USING (shopper_id)),
+points AS (SELECT shopper_id, month, (coalesce(age, trunc(med.a)) - ma) / sa AS a, (spend - ms) / ss AS s,
+                  (recency - mr) / sr AS r, (frequency - mf) / sf AS f FROM aged CROSS JOIN med CROSS JOIN moments),
+monthly AS (SELECT shopper_id, month, min({{'d': (a - ca) ^ 2 + (s - cs) ^ 2 + (r - cr) ^ 2 + (f - cf) ^ 2, 'c': cid}}).c AS cluster
+            FROM points CROSS JOIN centres GROUP BY ALL),
+moved AS (SELECT *, lag(cluster) OVER w AS previous_cluster FROM monthly WINDOW w AS (PARTITION BY shopper_id ORDER BY month))
+SELECT shopper_id, month AS from_month, (lead(month) OVER (PARTITION BY shopper_id ORDER BY month) - INTERVAL 1 MONTH)::DATE AS to_month,
+       cluster, previous_cluster FROM moved WHERE previous_cluster IS DISTINCT FROM cluster""")
+
 # Streamed measures end equal to the batch ones, so each shopper's final
 # segment is the nearest saved centre to the same standardised point.
 STREAMING_ASSIGNMENT_SQL = _shopper_segmentation_sql("SELECT shopper_id, cluster FROM assigned")
