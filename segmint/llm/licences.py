@@ -9,6 +9,7 @@ around that place tells how much of the template is there, and where.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -113,12 +114,13 @@ def find_licences(text: str, index: LicenceIndex, least: float = 0.85) -> list[d
         matched, start, end = align(words, template, first, band)
         if matched >= least * len(template):
             found.append((matched, matched / len(template), key[0], start, end))
-    taken: list[dict] = []
+    taken: list[tuple[int, int, str, float]] = []  # by place; none overlaps another
     for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         low, high = places[start][1], places[end - 1][2]
-        if all(high <= t["start"] or low >= t["end"] for t in taken):
-            taken.append({"licence": name, "coverage": coverage, "start": low, "end": high})
-    return sorted(taken, key=lambda t: t["start"])
+        at = bisect_left(taken, (high,))
+        if not at or taken[at - 1][1] <= low:
+            taken.insert(at, (low, high, name, coverage))
+    return [{"licence": name, "coverage": coverage, "start": low, "end": high} for low, high, name, coverage in taken]
 
 
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, text: str = "text", least: float = 0.85) -> DataFrame:

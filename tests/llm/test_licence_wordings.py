@@ -34,3 +34,10 @@ def test_usual_wordings(text, name, last):
     found = licences.find_licences(f"Some words before. {text} Other words follow here.", licences.LicenceIndex())
     assert [f["licence"] for f in found] == [name]
     assert f"Some words before. {text}"[: found[0]["end"]].endswith(last) and found[0]["end"] >= len(text) + 17
+
+
+def test_many_statements_in_one_text():
+    text = "Licensed under the MIT License.\n" * 3_000
+    found = licences.find_licences(text, licences.LicenceIndex())
+    assert len(found) == 3_000
+    assert all(a["end"] <= b["start"] for a, b in zip(found, found[1:]))
