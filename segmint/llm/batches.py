@@ -7,6 +7,7 @@ few NumPy passes instead of a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -50,6 +51,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, so that workers waiting for their next task hold little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class Block:
     """Documents ``first`` to ``first + len(offsets) - 1`` of a batch, as bytes."""
 
@@ -134,5 +142,6 @@ def with_columns(
                 new = compute(part)
                 columns = [part.column(f.name) for f in kept] + [new[n] for n in fields]
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
+        release_memory()
 
     return df.mapInArrow(run, schema)
