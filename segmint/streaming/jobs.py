@@ -18,8 +18,8 @@ from segmint.functions.columns import canonical_category
 from segmint.operators import purchases as pu
 from segmint.operators.shoppers import SHOPPER_COLUMNS, apply_changes, winning_changes
 from segmint.plans.incremental import IncrementalRfm
+from segmint.plans.versioned import VersionedTable, rows_of
 from segmint.sources.uploads import ParsedUploads
-from segmint.streaming.versioned import VersionedTable
 
 PURCHASE_SCHEMA = ("purchase_id bigint, shopper_id bigint, purchased_at timestamp_ntz, loaded_at timestamp_ntz, "
                    "amount double, quantity int, category string, channel string")
@@ -61,8 +61,7 @@ def start_rfm_stream(spark: SparkSession, source: str, state_root: str, checkpoi
     merger = IncrementalRfm(spark, state_root)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        last = merger.last_batch()
-        if last is None or batch_id > last:
+        if not merger.table.done(batch_id):
             merger.merge(df, batch_id=batch_id)
 
     return _start(file_stream(spark, source, PURCHASE_SCHEMA), checkpoint, merge, available_now)
@@ -84,19 +83,18 @@ def start_assignment_stream(spark: SparkSession, source: str, model, ages: DataF
     table = VersionedTable(spark, f"{state_root}/assignments", ASSIGN_SCHEMA)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        last = merger.last_batch()
-        if last is None or batch_id > last:
+        if not merger.table.done(batch_id):
             merger.merge(df, batch_id=batch_id)
         if table.done(batch_id):
             return
         touched = df.where(F.col("shopper_id").isNotNull()).select("shopper_id").distinct()
-        cur = merger.state().join(touched, "shopper_id", "left_semi").join(ages, "shopper_id", "left")
+        cur = merger.state(touched).join(ages, "shopper_id", "left")
         rows = cur.select("shopper_id", F.col("age").cast("double").alias("age"), "spend",
                           F.datediff(pu._lit_date(reference_date), F.to_date("last_purchase_at"))
                           .cast("double").alias("recency"),
                           F.col("frequency").cast("double").alias("frequency"))
         scored = model.score(rows).select("shopper_id", F.col("cluster").cast("int").alias("cluster"))
-        table.write(table.read().join(touched, "shopper_id", "left_anti").unionByName(scored), batch_id)
+        table.write(scored, batch_id)
 
     return _start(file_stream(spark, source, PURCHASE_SCHEMA), checkpoint, merge, available_now)
 
@@ -202,17 +200,21 @@ def start_profile_merge_stream(spark: SparkSession, shoppers: DataFrame, source:
     """Apply the change feed to the shopper table continuously.
 
     The winning change per shopper (deletes included, as tombstones) is
-    kept, so a change arriving late or twice cannot undo a newer one.
+    kept, so a change arriving late or twice cannot undo a newer one. A batch
+    writes only the shoppers that it names.
     """
     winners = VersionedTable(spark, f"{out_root}/winners", WINNER_SCHEMA)
     table = VersionedTable(spark, f"{out_root}/shoppers", SHOPPER_SCHEMA)
+    if not table.latest().version:
+        table.write(shoppers.select(*SHOPPER_COLUMNS))
 
     def merge(df: DataFrame, batch_id: int) -> None:
+        touched = df.select("shopper_id").distinct()
         if not winners.done(batch_id):
-            w = winning_changes(winners.read().unionByName(df.select(*WINNER_SCHEMA_COLUMNS)))
-            winners.write(w, batch_id)
+            winners.write(winning_changes(winners.read(touched).unionByName(df.select(*WINNER_SCHEMA_COLUMNS))), batch_id)
         if not table.done(batch_id):
-            table.write(apply_changes(shoppers, winners.read()).select(*SHOPPER_COLUMNS), batch_id)
+            changed = apply_changes(rows_of(shoppers, touched, "shopper_id"), winners.read(touched)).select(*SHOPPER_COLUMNS)
+            table.write(changed, batch_id, removed=rows_of(touched, changed, "shopper_id", "left_anti"))
 
     return _start(file_stream(spark, source, CHANGE_SCHEMA), checkpoint, merge, available_now)
 
