@@ -111,11 +111,13 @@ def squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column
 
 
 def nearest_centre(point: Sequence[Column], centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Struct(d2, cluster) of the nearest centre; ties go to the smaller number.
+    """Struct(d2, cluster) of the nearest centre; ties go to the smaller number. Null without centres.
 
     ``centres`` are (cluster number, coordinates) pairs put into the plan as
     literals, so assignment is a plain projection with no join or UDF.
     """
+    if not centres:
+        return F.lit(None).cast("struct<d2:double,cluster:int>")
     cands = [
         F.struct(squared_distance(point, c).alias("d2"), F.lit(int(cid)).alias("cluster"))
         for cid, c in centres

@@ -570,15 +570,37 @@ def upload_segmentation_job(spark, folder, out: str | None = None):
         "clusters int, silhouette double").json(f"{base}/run_records")
 
 
-def assign_to_saved_centers(spark, folder, out: str | None = None):
+def _save_segmentation(spark, folder, path: str):
+    """Fit the customer table, save the segmentation at ``path`` and load it from there."""
     from segmint.plans.upload_segments import SavedSegmentation
 
     seg = _reproducible(spark, folder)
-    base = output_path(spark, "scored_uploads", out)
-    SavedSegmentation(seg.fills, seg.moments, seg.fit).save(spark, f"{base}/segmentation")
+    SavedSegmentation(seg.fills, seg.moments, seg.fit).save(spark, path)
     seg.release()
-    model = SavedSegmentation.load(spark, f"{base}/segmentation")
+    return SavedSegmentation.load(spark, path)
+
+
+def assign_to_saved_centers(spark, folder, out: str | None = None):
+    base = output_path(spark, "scored_uploads", out)
+    model = _save_segmentation(spark, folder, f"{base}/segmentation")
     scored = model.score(_parsed(spark, folder).accepted())
     rows = scored.select("upload_id", "line_no", "customerid", F.col("cluster").cast("int"), "distance")
     sinks.write_table(rows, f"{base}/customers")
     return spark.read.parquet(f"{base}/customers")
+
+
+def segmentation_refit_job(spark, folder, out: str | None = None):
+    """Refit the customer table's segmentation with the uploaded customers; shows who changes segment.
+
+    Writes the saved segmentation, the refitted one and the rescored customers.
+    """
+    from segmint.plans.refit import refit, with_uploads
+
+    base = output_path(spark, "refit", out)
+    saved = _save_segmentation(spark, folder, f"{base}/saved_segmentation")
+    customers = _customers(spark, folder)
+    refitted, scored = refit(saved, with_uploads(customers, _parsed(spark, folder).accepted()), customers)
+    refitted.save(spark, f"{base}/segmentation")
+    sinks.write_table(scored.select("upload_id", "line_no", "customerid", "saved_cluster", F.col("cluster").cast("int")),
+                      f"{base}/customers")
+    return spark.read.parquet(f"{base}/customers")
