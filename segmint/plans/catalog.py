@@ -242,6 +242,12 @@ def segment_description(spark, folder):
     return pf.segment_description(_scored(spark, folder))
 
 
+def segment_rules(spark, folder):
+    from segmint.plans.rules import segment_rules
+
+    return segment_rules(_scored(spark, folder))
+
+
 def top_category(spark, folder):
     return pf.top_category(_scored(spark, folder))
 
