@@ -167,30 +167,42 @@ def daily_category_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 def start_upload_ingest_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Stage arriving lines by upload, then (re)ingest only the uploads a batch touched.
+    """Stage arriving lines, then (re)ingest only the uploads a batch touched.
 
-    Outputs are partitioned by upload_id and overwritten per touched upload
-    (dynamic partition overwrite), so a replayed batch or an upload whose
-    lines arrive over several batches still ends with each row once.
+    Every batch writes its lines and results into its own folders, so the
+    number of files does not depend on the number of uploads, and a batch run
+    again replaces itself. The last batch that touched an upload holds all of
+    its rows (see ``ingested``).
     """
     staged = f"{out_root}/staged_lines"
 
     def ingest(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("append").partitionBy("upload_id").parquet(staged)
-        touched = df.select("upload_id").distinct()
-        lines = spark.read.parquet(staged).join(touched, "upload_id", "left_semi")
-        parsed = ParsedUploads(lines.select("upload_id", "file_name", "line_no", "line"))
+        df.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+        lines = spark.read.schema(f"{UPLOAD_LINE_SCHEMA}, batch bigint").parquet(staged).where(F.col("batch") <= batch_id)
+        new = lines.where(F.col("batch") == batch_id)
+        first, last = new.agg(F.min("upload_id"), F.max("upload_id")).first()
+        # The range lets the scan skip files of earlier uploads.
+        lines = lines.where(F.col("upload_id").between(F.lit(first), F.lit(last))).join(
+            new.select("upload_id").distinct(), "upload_id", "left_semi")
+        parsed = ParsedUploads(lines.select("upload_id", "file_name", "line_no", "line")).persist()
+        # The report comes last: readers take a batch's rows only with it.
         for name, out in (("customers", parsed.accepted()), ("quarantine", parsed.quarantine()),
                           ("validation", parsed.validation_report())):
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("upload_id").parquet(f"{out_root}/{name}"))
+            out.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
+        parsed.release()
 
     return _start(file_stream(spark, source, UPLOAD_LINE_SCHEMA), checkpoint, ingest, available_now)
 
 
+def ingested(spark: SparkSession, out_root: str, name: str = "customers") -> DataFrame:
+    """The current ``customers``, ``quarantine`` or ``validation`` rows of all uploads."""
+    latest = spark.read.parquet(f"{out_root}/validation").groupBy("upload_id").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{out_root}/{name}").join(latest, ["upload_id", "batch"], "left_semi").drop("batch")
+
+
 def ingested_customers(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/customers").select(
-        F.col("upload_id").cast("bigint").alias("upload_id"), "line_no", "customerid", "age", "spend", "recency", "frequency", "gender", "category", "region")
+    return ingested(spark, out_root).select("upload_id", "line_no", "customerid", "age", "spend", "recency", "frequency",
+                                            "gender", "category", "region")
 
 
 # ---- shopper change feed -----------------------------------------------------
