@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from segmint.plans import catalog
 from segmint.streaming import jobs
 
 
@@ -22,3 +23,12 @@ def test_stream_files_do_not_grow_with_uploads(spark, tmp_path):
     assert sorted((r.upload_id, r.line_no) for r in rows.collect()) == [(u, n) for u in range(150) for n in (2, 3, 4)]
     assert {r.data_lines for r in jobs.ingested(spark, f"{tmp_path}/out", "validation").collect()} == {3}
     assert len(list((tmp_path / "out").rglob("*.parquet"))) < 150
+
+
+def test_scored_uploads_share_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    _lines(spark, spark.range(60), [1, 2, 3, 4]).write.parquet(f"{tmp_path}/in/upload_lines.parquet")
+    runs = catalog.upload_segmentation_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {(r.status, r.rows_processed, r.clusters) for r in runs.collect()} == {("completed", 3, 3)}
+    assert spark.read.parquet(f"{tmp_path}/out/scored_customers").count() == 180
+    assert len(list((tmp_path / "out/scored_customers").rglob("*.parquet"))) < 60
