@@ -31,6 +31,7 @@ EARLIER_DATE = dt.date(2025, 1, 1)
 class ShopperSegmentation:
     segmentation: Segmentation
     scored_shoppers: DataFrame
+    inputs: DataFrame  # the fitted shoppers' measures before missing ones are filled
 
 
 def shopper_inputs(shoppers, purchases, territories, reference_date=pu.REFERENCE_DATE) -> DataFrame:
@@ -52,7 +53,7 @@ def segment_shoppers(shoppers: DataFrame, purchases: DataFrame, territories: Dat
         name = F.when(F.col("cluster") == cluster, F.lit(text)).otherwise(name)
     out = scored.select("shopper_id", *MEASURES, "category", "region", F.col("cluster").cast("int").alias("cluster"),
                         name.alias("segment_name"))
-    return ShopperSegmentation(seg, out)
+    return ShopperSegmentation(seg, out, inputs)
 
 
 def lifetime_value_bands(scored: DataFrame, shoppers: DataFrame, purchases: DataFrame,
