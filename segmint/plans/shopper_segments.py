@@ -137,8 +137,10 @@ def segment_history(saved: ShopperSegmentation, shoppers: DataFrame, purchases:
     is an unbroken run of months in one cluster; the last run is open.
     """
     seg = saved.segmentation
-    ends = pu.monthly_rfm_snapshots(purchases).join(saved.scored_shoppers.select("shopper_id"), "shopper_id", "left_semi")
-    months = ends.join(shoppers.select("shopper_id", "birth_date"), "shopper_id").select(
+    # Merge joins: both tables have a row per shopper, too many to hold whole in every task's process.
+    segmented = saved.scored_shoppers.select("shopper_id").hint("merge")
+    born = shoppers.select("shopper_id", "birth_date").join(segmented, "shopper_id", "left_semi")
+    months = pu.monthly_rfm_snapshots(purchases).join(born.hint("merge"), "shopper_id").select(
         "shopper_id", "month", pu.age_on("birth_date", F.add_months("month", 1)).alias("age"),
         F.coalesce("spend", F.lit(0.0)).alias("spend"), "recency", "frequency")
     scored = score_with(months, seg.fills, seg.moments, seg.fit).select("shopper_id", "month", F.col("cluster").cast("int").alias("cluster"))
